@@ -1,26 +1,140 @@
 """Entry points: one function per job, each taking a session and the folder of input tables.
 
-Every function returns a DataFrame (lazy unless the job's purpose is to write tables) and reads
-only the tables it needs from ``root``.
+Every function returns a DataFrame. Jobs whose purpose is to write tables write them as
+committed versions under the session's shared checkpoint folder (see :mod:`uptake.session`)
+and return what they wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from uptake.functions.periods import era_by_year, era_level, term_by_year, term_level
+from uptake.models.logit import FitError
+from uptake.models.store import load_model, model_table as _model_table, save_model as _save_model
+from uptake.plans import analysis as A
+from uptake.plans import coded as C
+from uptake.plans import comments as Cm
 from uptake.plans import panel as P
+from uptake.plans import refresh as R
 from uptake.plans import reports as Rep
 from uptake.plans.corpus import Corpus
+from uptake.session import workspace
+from uptake.sources.io import VersionedTable, check_schema, export_csv, table_path
+from uptake.sources.names import normalized_names
+from uptake.sources.schemas import RAW_EXPORTS
+from uptake.streaming.arrivals import run_comment_arrivals
+
+log = logging.getLogger(__name__)
 
 
 def _corpus(spark: SparkSession, root: str) -> Corpus:
     return Corpus.of(spark, root)
 
 
+def _commit(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    table = VersionedTable(spark, workspace(spark, root, name))
+    table.write(df)
+    return table.read()
+
+
+def _commit_set(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables as one committed version (all visible together, or none)."""
+    table = VersionedTable(spark, workspace(spark, root, name))
+    fs = table._fs()
+    import re
+
+    used = [int(m.group(1)) for n in fs.names() if (m := re.match(r"^(?:v=|_commit_)(\d+)$", n))]
+    version = max(used, default=0) + 1
+    base = table.version_path(version)
+    for part, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{part}")
+    fs.touch(f"_commit_{version}")
+    return {part: spark.read.parquet(f"{base}/{part}") for part in tables}
+
+
+# refresh -------------------------------------------------------------------------------------
+
+
+def normalize_column_names(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized name of every column of the raw export tables (fails on a collision)."""
+    rows = []
+    for name in RAW_EXPORTS:
+        columns = spark.read.parquet(table_path(root, name)).columns
+        rows += [(name, raw, new) for raw, new in zip(columns, normalized_names(columns))]
+    return spark.createDataFrame(rows, "table_name string, raw_name string, name string")
+
+
+def load_document_export(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the raw document export, quarantine bad rows, write the document table."""
+    c = _corpus(spark, root)
+    written = _commit_set(spark, root, "document_export", {"documents": c.documents, "quarantine": c.quarantine})
+    return written["documents"]
+
+
+def refresh_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Merged stage table, committed atomically in place of the previous snapshot."""
+    return _commit(spark, root, "stages", _corpus(spark, root).stages)
+
+
+def _hit_tables(c: Corpus) -> dict[str, DataFrame]:
+    drafts = R.stage_hits(c.document_hits, R.DRAFT, c.excluded)
+    finals = R.stage_hits(c.document_hits, R.FINAL, c.excluded)
+    return {"draft_hits": drafts, "final_hits": finals}
+
+
+def _earlier(spark: SparkSession, root: str, name: str, part: str):
+    table = VersionedTable(spark, workspace(spark, root, name))
+    version = table.latest()
+    return None if version is None else spark.read.parquet(f"{table.version_path(version)}/{part}")
+
+
+def refresh_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Per-docket draft, final and comment flags; writes the merged hit tables."""
+    c = _corpus(spark, root)
+    tables = dict(_hit_tables(c), comment_hits=c.comments)
+    merged = {k: R.merge_hit_tables(v, _earlier(spark, root, "hits", k)) for k, v in tables.items()}
+    _commit_set(spark, root, "hits", merged)
+    return c.mentions
+
+
+def ingest_comment_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the comment hits into the comment table by id (newest modification wins)."""
+    c = _corpus(spark, root)
+    table = VersionedTable(spark, workspace(spark, root, "comments"))
+    existing = table.read() if table.exists() else None
+    table.write(R.upsert_comments(R.normalize_comment_hits(c.comment_hits), existing))
+    return table.read()
+
+
+def refresh_raw_data(spark: SparkSession, root: str) -> DataFrame:
+    """Whole refresh: validate inputs, write the six refreshed tables together, count their rows."""
+    for name in ("rule_documents", "rule_stages", "document_hits", "comment_hits"):
+        check_schema(spark.read.parquet(table_path(root, name)), name)
+    c = _corpus(spark, root)
+    hits = _hit_tables(c)
+    had, lacked = R.split_finals(hits["final_hits"], hits["draft_hits"])
+    tables = {
+        "stages": c.stages,
+        "comments": c.comments,
+        "draft_hits": hits["draft_hits"],
+        "final_hits": hits["final_hits"],
+        "finals_draft_had_phrase": had.distinct(),
+        "finals_draft_lacked_phrase": lacked.distinct(),
+    }
+    written = _commit_set(spark, root, "refresh", tables)
+    counts = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
 # panel and cohorts ---------------------------------------------------------------------------
 
 
 def build_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The docket-by-stage panel (written once per session and input, then reused)."""
     return _corpus(spark, root).panel
 
 
@@ -28,6 +142,16 @@ def agency_profile(spark: SparkSession, root: str) -> DataFrame:
     return _corpus(spark, root).profile
 
 
+def panel_with_agency_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole cleaning job: kept-agency panel with agency totals, written with hit and comment tables."""
+    c = _corpus(spark, root)
+    panel = P.panel_with_agency_totals(c.panel, c.profile)
+    hits = _hit_tables(c)
+    cleaned = {k: v.withColumn("summary", Cm.clean_snippet("highlighted_content")) for k, v in hits.items()}
+    written = _commit_set(spark, root, "clean", {"panel": panel, **cleaned, "comments": c.comments})
+    return written["panel"]
+
+
 def stage_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return _corpus(spark, root).cohorts
 
@@ -53,7 +177,16 @@ def dropped_mentions(spark: SparkSession, root: str) -> DataFrame:
     return P.dropped_mentions(_corpus(spark, root).panel)
 
 
-# rates ---------------------------------------------------------------------------------------
+def docket_terms(spark: SparkSession, root: str) -> DataFrame:
+    panel = _corpus(spark, root).panel
+    return panel.select(
+        "docket_id", "document_type", "year",
+        era_by_year("year").alias("era_by_year"), era_level("year").alias("era_level"),
+        term_by_year("year").alias("term"), term_level("year").alias("term_level"),
+    )
+
+
+# rates and summaries -------------------------------------------------------------------------
 
 
 def added_response_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +208,297 @@ def response_rates_by_agency(spark: SparkSession, root: str) -> DataFrame:
 
 def response_rates_by_volume(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
     return Rep.response_rates_by_volume(_corpus(spark, root).added, threshold)
+
+
+def mention_rates_by_year(spark: SparkSession, root: str, paired_only: bool = False) -> DataFrame:
+    return Rep.mention_rates_by_year(_corpus(spark, root).panel, paired_only)
+
+
+def mention_rate_change(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.mention_rate_change(Rep.mention_rates_by_year(_corpus(spark, root).panel, False))
+
+
+def mention_rates_by_term(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.mention_rates_by_term(_corpus(spark, root).panel)
+
+
+def mention_shares(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.mention_shares(_corpus(spark, root).panel)
+
+
+def agency_era_share_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.agency_era_share_matrix(_corpus(spark, root).panel)
+
+
+def transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.transition_counts(_corpus(spark, root).panel)
+
+
+def mention_counts_wide(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.mention_counts_wide(_corpus(spark, root).panel)
+
+
+def corpus_totals(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return Rep.corpus_totals(c.panel, c.comment_hits)
+
+
+def salient_agencies(spark: SparkSession, root: str, min_comments: int = 300, min_mentions: int = 3) -> DataFrame:
+    return Rep.salient_agencies(_corpus(spark, root).added, min_comments, min_mentions)
+
+
+def typical_values(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.typical_values(_corpus(spark, root).added)
+
+
+def rate_labels(spark: SparkSession, root: str, accuracy: float = 0.1) -> DataFrame:
+    return Rep.rate_labels(Rep.added_response_rates(_corpus(spark, root).added), accuracy)
+
+
+def approx_comment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.approx_comment_quantiles(_corpus(spark, root).panel)
+
+
+def example_dockets(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return Cm.example_dockets(c.added, c.panel, c.document_hits)
+
+
+def phrase_agencies(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.phrase_agencies(_corpus(spark, root).document_hits)
+
+
+# text and comments ---------------------------------------------------------------------------
+
+
+def clean_hit_snippets(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.clean_hit_snippets(_corpus(spark, root).document_hits)
+
+
+def duplicate_document_keys(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.duplicate_document_keys(_corpus(spark, root).rule_documents)
+
+
+def extract_page_links(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.extract_page_links(_corpus(spark, root).docket_pages)
+
+
+def phrase_comments(spark: SparkSession, root: str, phrase: str = Cm.DEFAULT_PHRASE) -> DataFrame:
+    return Cm.phrase_comments(_corpus(spark, root).comments, phrase)
+
+
+def organization_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.organization_leaderboard(_corpus(spark, root).comments)
+
+
+def top_organizations(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return Cm.top_organizations(Cm.organization_leaderboard(_corpus(spark, root).comments), k)
+
+
+def organization_dockets(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return Cm.organization_dockets(c.comments, c.panel)
+
+
+def select_organized_comments(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.select_organized_comments(_corpus(spark, root).comments)
+
+
+def comment_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.comment_word_counts(_corpus(spark, root).comments)
+
+
+def comment_volume_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
+    return Cm.comment_volume_histogram(spark, _corpus(spark, root).comments, bins)
+
+
+def sample_dockets(spark: SparkSession, root: str, n: int = 200, seed: int = 1) -> DataFrame:
+    return Cm.sample_dockets(_corpus(spark, root).comments, n, seed)
+
+
+def approx_distinct_organizations(spark: SparkSession, root: str) -> DataFrame:
+    return Cm.approx_distinct_organizations(_corpus(spark, root).comments)
+
+
+def export_comment_excerpts(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    """One random cleaned excerpt per docket, exported as CSV (header, NA nulls, quotes escaped)."""
+    sample = Cm.comment_excerpt_sample(_corpus(spark, root).comment_hits, seed)
+    export_csv(spark, sample, workspace(spark, root, "comment_excerpts"))
+    return sample
+
+
+def form_letter_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from uptake.plans.form_letters import form_letter_clusters as clusters
+
+    return clusters(_corpus(spark, root).comments)
+
+
+def comment_arrivals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed distinct comments per docket and day, resumable from its checkpoint."""
+    base = workspace(spark, root, "streams", "comment_arrivals")
+    return run_comment_arrivals(spark, table_path(root, "comment_hits"), f"{base}/table", f"{base}/checkpoint")
+
+
+# coded comments ------------------------------------------------------------------------------
+
+
+def prepare_coded_comments(spark: SparkSession, root: str) -> DataFrame:
+    return _corpus(spark, root).prepared
+
+
+def success_scores_long(spark: SparkSession, root: str) -> DataFrame:
+    return C.success_scores_long(_corpus(spark, root).prepared)
+
+
+def success_rates_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return C.success_rates_by_tag(_corpus(spark, root).prepared)
+
+
+def success_shares(spark: SparkSession, root: str) -> DataFrame:
+    return C.success_shares(_corpus(spark, root).prepared)
+
+
+def link_coded_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return _corpus(spark, root).linked
+
+
+def adopting_dockets(spark: SparkSession, root: str) -> DataFrame:
+    """Dockets that adopted the phrase after comments raised it; writes dockets and agencies."""
+    c = _corpus(spark, root)
+    agencies = C.final_mention_agencies(c.document_hits)
+    rows = C.adopting_dockets(c.adopting, c.panel, agencies)
+    written = _commit_set(spark, root, "adopting", {"dockets": rows, "agencies": agencies})
+    return written["dockets"]
+
+
+def frame_adoption(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    _commit(spark, root, "adopting_dockets", c.adopting)
+    return C.frame_adoption(c.coalitions_coded, c.adopting, C.final_mention_agencies(c.document_hits))
+
+
+def success_score_density(spark: SparkSession, root: str) -> DataFrame:
+    return C.success_score_density(_corpus(spark, root).prepared)
+
+
+def correlation_success_change(spark: SparkSession, root: str) -> DataFrame:
+    return A.correlation_success_change(spark, _corpus(spark, root).linked)
+
+
+# models --------------------------------------------------------------------------------------
+
+
+def design_matrix_added(spark: SparkSession, root: str) -> DataFrame:
+    return A.design_matrix_added(_corpus(spark, root).added)
+
+
+def fit_logit_added(spark: SparkSession, root: str) -> DataFrame:
+    return A.fit_log_model(_corpus(spark, root).added, "added").coefficients(spark)
+
+
+def fit_logit_changed(spark: SparkSession, root: str) -> DataFrame:
+    return A.fit_log_model(_corpus(spark, root).changed, "changed").coefficients(spark)
+
+
+def fit_logit_added_agency_fe(spark: SparkSession, root: str) -> DataFrame:
+    return _corpus(spark, root).agency_fit.coefficients(spark)
+
+
+def fit_logit_twoway_clustered(spark: SparkSession, root: str) -> DataFrame:
+    return A.fit_twoway(_corpus(spark, root).added).coefficients(spark)
+
+
+def fit_logit_subsets(spark: SparkSession, root: str, agency: str | None = None) -> DataFrame:
+    return A.fit_subsets(spark, _corpus(spark, root).added, agency)
+
+
+def fit_ols_success(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return A.fit_ols_success(spark, c.prepared, c.linked).coefficients(spark)
+
+
+def fit_ols_within_organization(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return A.fit_ols_within_organization(spark, c.prepared, c.adopting).coefficients(spark)
+
+
+def fit_ols_coalitions(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return A.fit_ols_coalitions(spark, c.coalitions_coded, c.coded_comments, c.adopting).coefficients(spark)
+
+
+def scenario_grid(spark: SparkSession, root: str, agencies: list[str] | None = None) -> DataFrame:
+    return A.scenarios(_corpus(spark, root).added, agencies)
+
+
+def predict_added_probability(spark: SparkSession, root: str, agencies: list[str] | None = None) -> DataFrame:
+    c = _corpus(spark, root)
+    return A.predict_added_probability(c.added, c.agency_fit, agencies)
+
+
+def scenario_contrast(spark: SparkSession, root: str) -> DataFrame:
+    c = _corpus(spark, root)
+    return A.contrast(A.predict_added_probability(c.added, c.agency_fit))
+
+
+def _fits(c: Corpus) -> dict:
+    fits = {}
+    for name, make in (
+        ("fit_logit_added", lambda: A.fit_log_model(c.added, "added")),
+        ("fit_logit_added_agency_fe", lambda: c.agency_fit),
+        ("fit_logit_twoway_clustered", lambda: A.fit_twoway(c.added)),
+    ):
+        try:
+            fits[name] = make()
+        except FitError as err:
+            log.warning("%s left out of the model table: %s", name, err)
+    return fits
+
+
+def model_table(spark: SparkSession, root: str, labels: dict[str, str] | None = None) -> DataFrame:
+    fits = _fits(_corpus(spark, root))
+    coefs = {name: fit.coefficients(spark) for name, fit in fits.items()}
+    stats = {name: (fit.n_obs, fit.loglik) for name, fit in fits.items()}
+    return _model_table(spark, coefs, stats, labels)
+
+
+def save_model(spark: SparkSession, root: str) -> DataFrame:
+    """Save the agency-effects logit and return its coefficient table read back from storage."""
+    path = workspace(spark, root, "models", "added_agency_fe")
+    _save_model(spark, _corpus(spark, root).agency_fit, path)
+    return load_model(spark, path)[1]
+
+
+def replication_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole analysis job: cohorts, rate tables, fits, predictions and model tables, written together.
+
+    Returns one row per written table with its row count.
+    """
+    c = _corpus(spark, root)
+    tables: dict[str, DataFrame] = {
+        "panel": c.panel,
+        "added_cohort": c.added,
+        "changed_cohort": c.changed,
+        "added_response_rates": Rep.added_response_rates(c.added),
+        "changed_response_rates": Rep.changed_response_rates(c.changed),
+        "response_rates_by_era": Rep.added_response_rates(c.added, ["era", "in_comments"]),
+        "response_rates_by_agency": Rep.added_response_rates(c.added, ["agency", "in_comments"]),
+        "mention_rates_by_year": Rep.mention_rates_by_year(c.panel),
+        "transition_counts": Rep.transition_counts(c.panel),
+    }
+    fits = _fits(c)
+    for name, fit in fits.items():
+        tables[name] = fit.coefficients(spark)
+    tables["model_table"] = _model_table(
+        spark, {n: f.coefficients(spark) for n, f in fits.items()}, {n: (f.n_obs, f.loglik) for n, f in fits.items()}
+    )
+    try:
+        predictions = A.predict_added_probability(c.added, c.agency_fit)
+        tables["predictions"] = predictions
+        tables["scenario_contrast"] = A.contrast(predictions)
+        _save_model(spark, c.agency_fit, workspace(spark, root, "models", "added_agency_fe"))
+    except FitError as err:
+        log.warning("predictions skipped: %s", err)
+    written = _commit_set(spark, root, "report", tables)
+    counts = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")

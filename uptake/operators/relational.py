@@ -116,7 +116,9 @@ def fill_within_group(df: DataFrame, keys, order: str, columns, direction: str =
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     after = Window.partitionBy(*keys).orderBy(order).rowsBetween(0, Window.unboundedFollowing)
     key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    out = df
+    # Rows without a group key bypass the window, so they never pile up in one task.
+    keyless = df.where(~key_present)
+    out = df.where(key_present)
     for c in columns:
         prev = F.last(c, ignorenulls=True).over(before)
         nxt = F.first(c, ignorenulls=True).over(after)
@@ -130,8 +132,8 @@ def fill_within_group(df: DataFrame, keys, order: str, columns, direction: str =
             filled = F.coalesce(prev, nxt)
         else:
             raise ValueError(f"unknown direction {direction!r}")
-        out = out.withColumn(c, F.when(key_present, filled).otherwise(F.col(c)))
-    return out
+        out = out.withColumn(c, filled)
+    return out.unionByName(keyless)
 
 
 def add_group_totals(df: DataFrame, keys, measures: dict[str, Column]) -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 import threading
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.plans import panel as P
 from uptake.plans import refresh as R
-from uptake.sources.io import read_table
+from uptake.session import checkpoint_root, workspace
+from uptake.sources.io import VersionedTable, read_table
 
 _LOCK = threading.Lock()
 _CORPORA: dict[tuple[int, str], "Corpus"] = {}
@@ -43,7 +43,15 @@ class Corpus:
         return read_table(self.spark, self.root, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as table ``name`` of this corpus's workspace and read it back."""
+        table = VersionedTable(self.spark, workspace(self.spark, self.root, name))
+        table.write(df)
+        return table.read()
 
     # raw inputs
     @cached_property
@@ -93,7 +101,7 @@ class Corpus:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return self._keep(R.refresh_mentions(self.document_hits, self.comment_hits, self.excluded))
+        return self.written("mentions", R.refresh_mentions(self.document_hits, self.comment_hits, self.excluded))
 
     @cached_property
     def comments(self) -> DataFrame:
@@ -102,7 +110,7 @@ class Corpus:
     # panel and cohorts
     @cached_property
     def panel(self) -> DataFrame:
-        return self._keep(P.build_panel(self.stages, self.mentions, self.comment_hits))
+        return self.written("panel", P.build_panel(self.stages, self.mentions, self.comment_hits))
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -123,3 +131,30 @@ class Corpus:
     @cached_property
     def changed(self) -> DataFrame:
         return self._keep(P.changed_cohort(self.cohorts, self.panel, self.profile, self.changes))
+
+    # hand-coded comments
+    @cached_property
+    def prepared(self) -> DataFrame:
+        from uptake.plans.coded import prepare_coded_comments
+
+        return self._keep(prepare_coded_comments(self.coded_comments, self.comment_hits))
+
+    @cached_property
+    def adopting(self) -> DataFrame:
+        from uptake.plans.coded import adopting_docket_ids
+
+        return self._keep(adopting_docket_ids(self.added, self.changed, self.comment_hits))
+
+    @cached_property
+    def linked(self) -> DataFrame:
+        from uptake.plans.coded import link_coded_outcomes
+
+        return self._keep(link_coded_outcomes(self.prepared, self.mentions, self.added, self.changed))
+
+    # models
+    @cached_property
+    def agency_fit(self):
+        from uptake.plans.analysis import fit_agency_effects
+
+        return fit_agency_effects(self.added)
+

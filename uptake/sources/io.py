@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from uptake.sources.schemas import SCHEMAS
 
@@ -36,11 +37,16 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     """Fail if ``df`` lacks a declared column of table ``name`` or has it with another type."""
     declared = SCHEMAS[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
+    timestamps = (T.TimestampType(), T.TimestampNTZType())
+
+    def compatible(found, wanted) -> bool:
+        return found == wanted or (found in timestamps and wanted in timestamps)
+
     problems = [
         f"{f.name}: expected {f.dataType.simpleString()}, found "
         + (actual[f.name].simpleString() if f.name in actual else "nothing")
         for f in declared.fields
-        if actual.get(f.name) != f.dataType
+        if f.name not in actual or not compatible(actual[f.name], f.dataType)
     ]
     if problems:
         raise ValueError(f"table {name} does not match its schema: " + "; ".join(problems))
