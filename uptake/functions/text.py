@@ -63,7 +63,7 @@ def _shift_groups(replacement: str) -> str:
             j = i + 1
             while j < len(replacement) and replacement[j].isdigit():
                 j += 1
-            out.append("${" + str(int(replacement[i + 1 : j]) + 1) + "}")
+            out.append("$" + str(int(replacement[i + 1 : j]) + 1))
             i = j
             continue
         out.append(ch)

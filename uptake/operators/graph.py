@@ -27,14 +27,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         neighbour = labels.select(F.col("v").alias("n"), F.col("label").alias("nl"))
         proposals = adj.join(neighbour, "n").groupBy("v").agg(F.min("nl").alias("m"))
         step = labels.join(proposals, "v", "left").select(
-            "v", F.least("label", F.coalesce("m", "label")).alias("label")
+            "v", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
         )
         parent = step.select(F.col("v").alias("label"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "label", "left").select("v", F.least("label", F.coalesce("pl", "label")).alias("label"))
+        jumped = step.join(parent, "label", "left").select(
+            "v", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
+        )
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("v", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
