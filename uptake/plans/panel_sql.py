@@ -218,3 +218,123 @@ SELECT (SELECT count(DISTINCT documentId) FROM comment_hits) AS comment_hits,
        count(DISTINCT docket_id) FILTER (WHERE in_comments) AS comment_mention_dockets
 FROM panel
 """
+
+RESPONSE_RATES_BY_VOLUME_SQL = PANEL_CTES + """
+SELECT mention_comments >= 10 AS many_mentions, count(*) FILTER (WHERE NOT added) AS not_added,
+       count(*) FILTER (WHERE added) AS added,
+       CAST(round_even(100.0 * count(*) FILTER (WHERE added) / count(*), 0) AS BIGINT) AS percent
+FROM added GROUP BY ALL
+"""
+
+MENTION_RATES_BY_TERM_SQL = PANEL_CTES + """
+SELECT document_type,
+       CASE WHEN year BETWEEN 1993 AND 1994 THEN 'Clinton 1' WHEN year BETWEEN 1995 AND 2000 THEN 'Clinton 2'
+            WHEN year BETWEEN 2001 AND 2004 THEN 'G. W. Bush 1' WHEN year BETWEEN 2005 AND 2008 THEN 'G. W. Bush 2'
+            WHEN year BETWEEN 2009 AND 2012 THEN 'Obama 1' WHEN year BETWEEN 2013 AND 2016 THEN 'Obama 2'
+            WHEN year BETWEEN 2017 AND 2020 THEN 'Trump' WHEN year BETWEEN 2021 AND 2024 THEN 'Biden' END AS term,
+       count(*) FILTER (WHERE CASE WHEN document_type = 'Proposed Rule' THEN in_draft ELSE in_final END) AS mentioning,
+       count(*) AS total,
+       (count(*) FILTER (WHERE CASE WHEN document_type = 'Proposed Rule' THEN in_draft ELSE in_final END)) / count(*) AS rate
+FROM panel GROUP BY ALL
+"""
+
+MENTION_SHARES_SQL = PANEL_CTES + """
+SELECT agency,
+       count(DISTINCT docket_id) FILTER (WHERE document_type = 'Proposed Rule') AS draft_dockets,
+       count(DISTINCT docket_id) FILTER (WHERE document_type = 'Proposed Rule' AND in_draft) AS draft_mention_dockets,
+       CASE WHEN count(DISTINCT docket_id) FILTER (WHERE document_type = 'Proposed Rule') = 0 THEN NULL
+            ELSE (count(DISTINCT docket_id) FILTER (WHERE document_type = 'Proposed Rule' AND in_draft))
+                 / count(DISTINCT docket_id) FILTER (WHERE document_type = 'Proposed Rule') END AS draft_mention_share,
+       count(DISTINCT docket_id) AS dockets
+FROM panel GROUP BY agency
+"""
+
+AGENCY_ERA_SHARE_MATRIX_SQL = PANEL_CTES + """
+, cells AS (
+  SELECT agency, era, (count(DISTINCT docket_id) FILTER (WHERE in_draft)) / count(DISTINCT docket_id) AS share
+  FROM panel WHERE document_type = 'Proposed Rule' GROUP BY agency, era
+)
+SELECT agency,
+       max(share) FILTER (WHERE era = 'Clinton') AS clinton, max(share) FILTER (WHERE era = 'G. W. Bush') AS gw_bush,
+       max(share) FILTER (WHERE era = 'Obama') AS obama, max(share) FILTER (WHERE era = 'Trump') AS trump,
+       max(share) FILTER (WHERE era = 'Biden') AS biden, max(share) FILTER (WHERE era = 'Harris') AS harris
+FROM cells GROUP BY agency
+"""
+
+MENTION_COUNTS_WIDE_SQL = PANEL_CTES + """
+SELECT year, count(*) FILTER (WHERE NOT in_final) AS not_mentioned, count(*) FILTER (WHERE in_final) AS mentioned
+FROM panel WHERE document_type = 'Rule' GROUP BY year
+"""
+
+MENTION_RATE_CHANGE_SQL = PANEL_CTES + """
+, rates AS (
+  SELECT document_type, year,
+         (count(*) FILTER (WHERE CASE WHEN document_type = 'Proposed Rule' THEN in_draft ELSE in_final END)) / count(*) AS rate
+  FROM panel GROUP BY document_type, year
+)
+SELECT document_type, year, rate,
+       rate - lag(rate) OVER (PARTITION BY document_type ORDER BY year) AS change
+FROM rates
+"""
+
+SALIENT_AGENCIES_SQL = PANEL_CTES + """
+SELECT agency, count(*) AS rows, coalesce(sum(comments), 0) AS total_comments,
+       coalesce(sum(mention_comments), 0) AS total_mentions
+FROM added WHERE agency IS NOT NULL GROUP BY agency
+HAVING coalesce(sum(comments), 0) >= 300 AND coalesce(sum(mention_comments), 0) >= 3
+"""
+
+DROPPED_MENTIONS_SQL = PANEL_CTES + """
+SELECT docket_id, agency, year, in_comments FROM panel
+WHERE document_type = 'Rule' AND in_draft AND NOT in_final
+"""
+
+DOCKET_TERMS_SQL = PANEL_CTES + """
+SELECT docket_id, document_type, year,
+       CASE WHEN year BETWEEN 1993 AND 2000 THEN 'Clinton' WHEN year BETWEEN 2001 AND 2008 THEN 'G. W. Bush'
+            WHEN year BETWEEN 2009 AND 2016 THEN 'Obama' WHEN year BETWEEN 2017 AND 2020 THEN 'Trump'
+            WHEN year BETWEEN 2021 AND 2024 THEN 'Biden' END AS era_by_year,
+       CASE WHEN year BETWEEN 1993 AND 2000 THEN 1 WHEN year BETWEEN 2001 AND 2008 THEN 2
+            WHEN year BETWEEN 2009 AND 2016 THEN 3 WHEN year BETWEEN 2017 AND 2020 THEN 4
+            WHEN year BETWEEN 2021 AND 2024 THEN 5 END AS era_level,
+       CASE WHEN year BETWEEN 1993 AND 1994 THEN 'Clinton 1' WHEN year BETWEEN 1995 AND 2000 THEN 'Clinton 2'
+            WHEN year BETWEEN 2001 AND 2004 THEN 'G. W. Bush 1' WHEN year BETWEEN 2005 AND 2008 THEN 'G. W. Bush 2'
+            WHEN year BETWEEN 2009 AND 2012 THEN 'Obama 1' WHEN year BETWEEN 2013 AND 2016 THEN 'Obama 2'
+            WHEN year BETWEEN 2017 AND 2020 THEN 'Trump' WHEN year BETWEEN 2021 AND 2024 THEN 'Biden' END AS term,
+       CASE WHEN year BETWEEN 1993 AND 1994 THEN 1 WHEN year BETWEEN 1995 AND 2000 THEN 2
+            WHEN year BETWEEN 2001 AND 2004 THEN 3 WHEN year BETWEEN 2005 AND 2008 THEN 4
+            WHEN year BETWEEN 2009 AND 2012 THEN 5 WHEN year BETWEEN 2013 AND 2016 THEN 6
+            WHEN year BETWEEN 2017 AND 2020 THEN 7 WHEN year BETWEEN 2021 AND 2024 THEN 8 END AS term_level
+FROM panel
+"""
+
+CLASSIFY_PAIRS_SQL = PANEL_CTES + """
+, final_year AS (SELECT docket_id, year AS fy FROM panel WHERE document_type = 'Rule'),
+kept AS (
+  SELECT p.* FROM panel p LEFT JOIN final_year f USING (docket_id)
+  WHERE NOT (p.document_type = 'Proposed Rule' AND coalesce(p.year > f.fy, false))
+),
+both_stages AS (SELECT docket_id FROM kept GROUP BY docket_id HAVING count(DISTINCT document_type) = 2)
+SELECT k.docket_id, k.document_type, k.in_draft, k.in_final, c.changed,
+       CASE WHEN k.in_final AND NOT k.in_draft THEN 'added'
+            WHEN k.in_draft AND c.changed IS NOT DISTINCT FROM true THEN 'changed'
+            WHEN k.in_draft AND c.changed IS NOT DISTINCT FROM false THEN 'unchanged'
+            WHEN NOT k.in_draft AND NOT k.in_final THEN 'no text' END AS measure,
+       CASE WHEN k.document_type = 'Proposed Rule' THEN k.in_draft ELSE k.in_final END AS addressed
+FROM kept k JOIN both_stages USING (docket_id) LEFT JOIN changed c USING (docket_id)
+"""
+
+TYPICAL_VALUES_SQL = PANEL_CTES + """
+SELECT 'comments' AS variable, count(comments) AS n, median(comments::DOUBLE) AS median,
+       CAST(round_even(median(comments::DOUBLE), 0) AS BIGINT) AS median_rounded, avg(comments::DOUBLE) AS mean FROM added
+UNION ALL
+SELECT 'mention_comments', count(mention_comments), median(mention_comments::DOUBLE),
+       CAST(round_even(median(mention_comments::DOUBLE), 0) AS BIGINT), avg(mention_comments::DOUBLE) FROM added
+"""
+
+EXAMPLE_DOCKETS_SQL = PANEL_CTES + """
+SELECT f.docket_id, f.docket_title, f.comments, f.mention_comments, e.summary AS excerpt
+FROM finals f
+LEFT JOIN (SELECT docket_id, summary FROM excerpts WHERE document_type = 'Rule' AND summary <> '') e USING (docket_id)
+WHERE f.docket_id IN (SELECT docket_id FROM added WHERE added AND in_comments)
+"""
