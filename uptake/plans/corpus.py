@@ -105,7 +105,7 @@ class Corpus:
 
     @cached_property
     def comments(self) -> DataFrame:
-        return R.upsert_comments(R.normalize_comment_hits(self.comment_hits))
+        return R.latest_comments(R.normalize_comment_hits(self.comment_hits))
 
     # panel and cohorts
     @cached_property

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.text import date_prefix, parent_id
@@ -127,8 +127,9 @@ def validate_document_export(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("year", F.year("__posted"))
         .select(*DOCUMENT_COLUMNS)
     )
-    # Rows equal in id are copies; keep one per id (newest modification if they ever differ).
-    valid = top_per_key(good, "id", [F.col("last_modified_date")]).select(*DOCUMENT_COLUMNS)
+    # Rows equal in id are copies, so any one per id will do; dropDuplicates lets the optimizer
+    # prune columns that a later job does not read.
+    valid = good.dropDuplicates(["id"])
     return valid, quarantine
 
 
@@ -283,6 +284,17 @@ def normalize_comment_hits(comment_hits: DataFrame) -> DataFrame:
     )
 
 
+def latest_comments(incoming: DataFrame) -> DataFrame:
+    """One row per comment id, the newest ``last_modified_date`` first (for read-only analysis).
+
+    A row_number window over the id, unlike a struct ``max``, lets the optimizer prune columns a
+    job does not read; ids are near-unique, so the window partitions stay small.
+    """
+    w = Window.partitionBy("id").orderBy(F.col("last_modified_date").desc_nulls_last())
+    ranked = incoming.withColumn("__rn", F.row_number().over(w))
+    return ranked.where(F.col("__rn") == 1).drop("__rn")
+
+
 def upsert_comments(incoming: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per comment id; the newest ``last_modified_date`` wins across both inputs."""
     rows = incoming.select(*COMMENT_COLUMNS)
