@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake.functions.periods import era_by_year, era_level, term_by_year, term_level
 from uptake.models.logit import FitError

@@ -56,18 +56,3 @@ def student_t_two_sided(t: float, df: float) -> float:
     if math.isinf(t):
         return 0.0
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
-
-
-def stars(p: float | None) -> str:
-    """Significance marks at 0.001, 0.01, 0.05 and 0.1."""
-    if p is None or math.isnan(p):
-        return ""
-    if p < 0.001:
-        return "***"
-    if p < 0.01:
-        return "**"
-    if p < 0.05:
-        return "*"
-    if p < 0.1:
-        return "+"
-    return ""

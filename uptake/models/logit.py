@@ -13,7 +13,6 @@ demeaned against the fixed effects (weighted by the IRLS weights); two-way clust
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -412,14 +411,3 @@ def _irls(data, names, x, effects, clusters, cells, dropped_levels, max_iter, to
 
 def _fe(values, f, lv):
     return values[f].get(lv, 0.0)
-
-
-def fit_summary(spark: SparkSession, fit: LogitFit, model: str) -> DataFrame:
-    """One row of fit statistics: observations, deviance, log-likelihood, iterations, flags."""
-    schema = "model string, n_obs bigint, deviance double, loglik double, iterations int, dropped_terms string, clipped boolean"
-    row = (model, fit.n_obs, fit.deviance, fit.loglik, fit.iterations, ",".join(fit.dropped_terms), fit.clipped)
-    return spark.createDataFrame([row], schema)
-
-
-def is_finite(v: float) -> bool:
-    return v is not None and not math.isnan(v) and not math.isinf(v)

@@ -24,14 +24,15 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 3
     Bin ``b`` covers [lower, upper); the last also holds the maximum. When all values are equal
     every value is in bin 1 and all bounds equal that value.
     """
-    stats = values.agg(F.min(column).alias("__lo"), F.max(column).alias("__hi"))
+    # One row of bounds, attached through a constant key: broadcasting it is bounded.
+    stats = values.agg(F.min(column).alias("__lo"), F.max(column).alias("__hi")).withColumn("__one", F.lit(1))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(bins)
     raw_bin = F.floor((F.col(column) - F.col("__lo")) / width).cast("int") + 1
     b = F.when(width > 0, F.least(raw_bin, F.lit(bins))).otherwise(F.lit(1))
-    # ``stats`` is one row, so broadcasting it is bounded.
-    counts = values.crossJoin(F.broadcast(stats)).where(F.col(column).isNotNull())
-    counts = counts.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
+    counts = values.where(F.col(column).isNotNull()).withColumn("__one", F.lit(1))
+    counts = counts.join(F.broadcast(stats), "__one").groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), F.lit(1).alias("__one"))
+    grid = grid.join(F.broadcast(stats), "__one")
     grid = grid.withColumn("__w", (F.col("__hi") - F.col("__lo")) / F.lit(bins))
     out = grid.join(counts, "bin", "left")
     return out.select(

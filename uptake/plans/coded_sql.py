@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the hand-coded comment jobs, used by tests."""
 
-from uptake.plans.panel_sql import PANEL_CTES, _EXCLUDED
+from uptake.plans.panel_sql import PANEL_CTES
 
 
 def _fill(c: str) -> str:

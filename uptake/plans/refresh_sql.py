@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the refresh jobs, used by tests."""
 
-from uptake.plans.panel_sql import PANEL_CTES, _EXCLUDED
+from uptake.plans.panel_sql import PANEL_CTES
 
 REFRESH_DOCUMENTS_SQL = PANEL_CTES + "SELECT * FROM stages"
 

@@ -142,7 +142,9 @@ def corpus_totals(panel: DataFrame, comment_hits: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("in_final"), F.col("docket_id"))).alias("final_mention_dockets"),
         F.count_distinct(F.when(F.col("in_comments"), F.col("docket_id"))).alias("comment_mention_dockets"),
     )
-    return comments.crossJoin(dockets)
+    # Two one-row aggregates side by side.
+    one = F.lit(1).alias("__one")
+    return comments.select("*", one).join(dockets.select("*", one), "__one").drop("__one")
 
 
 def salient_agencies(added: DataFrame, min_comments: int = 300, min_mentions: int = 3) -> DataFrame:
