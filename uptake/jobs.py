@@ -386,25 +386,58 @@ def correlation_success_change(spark: SparkSession, root: str) -> DataFrame:
 
 # models --------------------------------------------------------------------------------------
 
+FIT_STATISTICS = (
+    "model string, n_obs bigint, deviance double, log_likelihood double, iterations int, "
+    "dropped_terms array<string>, dropped_levels string, clusters string, clipped boolean"
+)
+
+
+def _record_fit(spark: SparkSession, root: str, name: str, fit):
+    """Commit one row of fit statistics for ``name`` (observations, deviance, iterations,
+    dropped terms and effect levels, cluster counts, eigenvalue clipping) and return the fit."""
+    dropped_levels = {k: [str(v) for v in vals] for k, vals in getattr(fit, "dropped_levels", {}).items() if vals}
+    clusters = getattr(fit, "clusters", None)
+    row = (
+        name,
+        int(fit.n_obs),
+        getattr(fit, "deviance", None),
+        getattr(fit, "loglik", None),
+        getattr(fit, "iterations", None),
+        list(fit.dropped_terms),
+        repr(dropped_levels) if dropped_levels else None,
+        repr(clusters) if clusters else None,
+        bool(getattr(fit, "clipped", False)),
+    )
+    _commit(spark, root, f"models/{name}/statistics", spark.createDataFrame([row], FIT_STATISTICS))
+    return fit
+
+
 
 def design_matrix_added(spark: SparkSession, root: str) -> DataFrame:
     return A.design_matrix_added(_corpus(spark, root).added)
 
 
 def fit_logit_added(spark: SparkSession, root: str) -> DataFrame:
-    return A.fit_log_model(_corpus(spark, root).added, "added").coefficients(spark)
+    fit = A.fit_log_model(_corpus(spark, root).added, "added")
+    return _record_fit(spark, root, "fit_logit_added", fit).coefficients(spark)
 
 
 def fit_logit_changed(spark: SparkSession, root: str) -> DataFrame:
-    return A.fit_log_model(_corpus(spark, root).changed, "changed").coefficients(spark)
+    fit = A.fit_log_model(_corpus(spark, root).changed, "changed")
+    return _record_fit(spark, root, "fit_logit_changed", fit).coefficients(spark)
 
 
 def fit_logit_added_agency_fe(spark: SparkSession, root: str) -> DataFrame:
-    return _corpus(spark, root).agency_fit.coefficients(spark)
+    fit = _corpus(spark, root).agency_fit
+    effects = [(str(lv), float(v)) for lv, v in fit.effects["agency"].items()]
+    _commit(spark, root, "models/fit_logit_added_agency_fe/effects",
+            spark.createDataFrame(effects, "agency string, effect double"))
+    return _record_fit(spark, root, "fit_logit_added_agency_fe", fit).coefficients(spark)
 
 
 def fit_logit_twoway_clustered(spark: SparkSession, root: str) -> DataFrame:
-    return A.fit_twoway(_corpus(spark, root).added).coefficients(spark)
+    fit = A.fit_twoway(_corpus(spark, root).added)
+    return _record_fit(spark, root, "fit_logit_twoway_clustered", fit).coefficients(spark)
 
 
 def fit_logit_subsets(spark: SparkSession, root: str, agency: str | None = None) -> DataFrame:
@@ -418,7 +451,8 @@ def fit_ols_success(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_ols_within_organization(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
-    return A.fit_ols_within_organization(spark, c.prepared, c.adopting).coefficients(spark)
+    fit = A.fit_ols_within_organization(spark, c.prepared, c.adopting)
+    return _record_fit(spark, root, "fit_ols_within_organization", fit).coefficients(spark)
 
 
 def fit_ols_coalitions(spark: SparkSession, root: str) -> DataFrame:
