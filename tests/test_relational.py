@@ -49,3 +49,25 @@ def test_flag_membership_never_null_and_no_new_rows(spark):
     out = flag_membership(df, other, "k", "hit").orderBy("k").collect()
     assert len(out) == 3
     assert sorted((r["k"] or "", r["hit"]) for r in out) == [("", False), ("a", True), ("b", False)]
+
+
+def test_first_per_key_and_group_distinct_count(spark):
+    from uptake.operators.relational import add_group_distinct_count, first_per_key
+
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("a", 1, None), ("b", None, "z")], "k string, o int, v string")
+    first = {r.k: r.o for r in first_per_key(df, "k", [F.col("o")]).collect()}
+    assert first == {"a": 1, "b": None}
+    counts = {(r.k, r.v): r.n for r in add_group_distinct_count(df, "k", "v", "n").collect()}
+    assert counts[("a", "x")] == 3 and counts[("b", "z")] == 1
+
+
+def test_key_set_operations(spark):
+    from uptake.operators.relational import intersect_keys, stack_tables, union_keys
+
+    a = spark.createDataFrame([("x",), ("y",), ("y",)], "k string")
+    b = spark.createDataFrame([("y",), ("z",)], "k string")
+    assert union_keys(a, b, "k").count() == 5
+    assert sorted(r.k for r in union_keys(a, b, "k", distinct=True).collect()) == ["x", "y", "z"]
+    assert [r.k for r in intersect_keys(a, b, "k").collect()] == ["y"]
+    s = stack_tables([a.withColumn("p", F.lit(1)), b.withColumn("q", F.lit("w"))])
+    assert s.count() == 5 and set(s.columns) == {"k", "p", "q"}

@@ -213,6 +213,11 @@ def mention_rates_by_year(spark: SparkSession, root: str, paired_only: bool = Fa
     return Rep.mention_rates_by_year(_corpus(spark, root).panel, paired_only)
 
 
+def mention_rates_paired(spark: SparkSession, root: str) -> DataFrame:
+    """Mention rates per stage and year over dockets that have both a draft and a final."""
+    return Rep.mention_rates_by_year(_corpus(spark, root).panel, True)
+
+
 def mention_rate_change(spark: SparkSession, root: str) -> DataFrame:
     return Rep.mention_rate_change(Rep.mention_rates_by_year(_corpus(spark, root).panel, False))
 
@@ -332,6 +337,14 @@ def form_letter_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters(_corpus(spark, root).comments)
 
 
+def form_letter_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each docket's comments (plain and weighted) that belong to form-letter clusters."""
+    from uptake.plans.form_letters import form_letter_clusters as clusters, form_letter_share as share
+
+    comments = _corpus(spark, root).comments
+    return share(comments, clusters(comments))
+
+
 def comment_arrivals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streamed distinct comments per docket and day, resumable from its checkpoint."""
     base = workspace(spark, root, "streams", "comment_arrivals")
@@ -353,6 +366,11 @@ def success_rates_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return C.success_rates_by_tag(_corpus(spark, root).prepared)
 
 
+def success_rates_display(spark: SparkSession, root: str) -> DataFrame:
+    """Success rates by organization type as a display table with nested type labels."""
+    return C.success_rates_display(C.success_rates_by_tag(_corpus(spark, root).prepared))
+
+
 def success_shares(spark: SparkSession, root: str) -> DataFrame:
     return C.success_shares(_corpus(spark, root).prepared)
 
@@ -427,6 +445,21 @@ def fit_logit_changed(spark: SparkSession, root: str) -> DataFrame:
     return _record_fit(spark, root, "fit_logit_changed", fit).coefficients(spark)
 
 
+def fit_logit_quadratic(spark: SparkSession, root: str) -> DataFrame:
+    """Quadratic-form logits of the phrase being added and of the passage changing, by outcome."""
+    c = _corpus(spark, root)
+    parts = []
+    for name, cohort, outcome in (("added", c.added, "added"), ("changed", c.changed, "changed")):
+        try:
+            fit = _record_fit(spark, root, f"fit_logit_quadratic_{name}", A.fit_quadratic(cohort, outcome))
+        except FitError as err:
+            log.warning("quadratic %s logit not estimable: %s", name, err)
+            continue
+        parts += [(name, *r, fit.n_obs) for r in fit.rows()]
+    schema = "outcome string, term string, estimate double, std_error double, statistic double, p_value double, n_obs bigint"
+    return spark.createDataFrame(parts, schema)
+
+
 def fit_logit_added_agency_fe(spark: SparkSession, root: str) -> DataFrame:
     fit = _corpus(spark, root).agency_fit
     effects = [(str(lv), float(v)) for lv, v in fit.effects["agency"].items()]

@@ -312,23 +312,23 @@ def _irls(data, names, x, effects, clusters, cells, dropped_levels, max_iter, to
             if not kept:
                 raise FitError("no estimable parameter")
         dev = -2.0 * sum(r["ll"] for r in rows)
-        if it >= 6 and max(r["max_eta"] for r in rows) > 40.0:
-            raise FitError("fitted probabilities of 0 or 1: the outcome is separated")
+        step = np.linalg.solve(H[np.ix_(kept, kept)], g[kept])
         if dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol:
             converged = True
             break
         dev_old = dev
         theta = np.concatenate([[_fe(fe_values, f, lv) for (f, lv) in layout.index], beta])
-        step = np.linalg.solve(H[np.ix_(kept, kept)], g[kept])
         theta[kept] += step
         for (f, lv), pos in layout.index.items():
             fe_values[f][lv] = theta[pos] if pos in kept else 0.0
         beta = theta[layout.n_dummies :]
     if not converged:
         raise FitError(f"no convergence in {max_iter} iterations (separation is likely)")
+    # At a finite maximum the Newton step vanishes; when the outcome is separated the deviance
+    # flattens while the coefficients keep drifting towards infinity.
     max_eta = max(r["max_eta"] for r in rows)
-    if max_eta > 23.0:
-        raise FitError("fitted probabilities of 0 or 1: the outcome is separated")
+    if max_eta > 23.0 and np.max(np.abs(step)) > 1e-3:
+        raise FitError("fitted probabilities of 0 or 1 with diverging coefficients: the outcome is separated")
     n_obs = int(sum(r["n"] for r in rows))
     dev = -2.0 * sum(r["ll"] for r in rows)
     slope_pos = [layout.n_dummies + j for j in range(k)]

@@ -187,3 +187,42 @@ def share_within_group(df: DataFrame, keys, category, count_name="nn", total_nam
     totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(total_name))
     out = null_safe_join(cells, totals, keys, "inner")
     return out.withColumn("share", F.col(count_name) / F.col(total_name))
+
+
+def first_per_key(df: DataFrame, keys, order) -> DataFrame:
+    """Exactly one row per key: the row with the smallest ``order`` tuple (a partial ``min``).
+
+    Null order values compare below every value, so they come first.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    payload = [c for c in df.columns if c not in keys]
+    ordering = [o.alias(f"__o{i}") for i, o in enumerate(order)]
+    best = F.min(F.struct(*ordering, *[F.col(c) for c in payload])).alias("__best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
+
+
+def add_group_distinct_count(df: DataFrame, keys, column: str, name: str) -> DataFrame:
+    """Attach the number of distinct ``column`` values of each group (null counts as a value).
+
+    Distinct (keys, value) pairs are counted per group and joined back, so no group is gathered
+    into one task.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    counts = df.select(*keys, column).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return null_safe_join(df, counts, keys, "left")
+
+
+def union_keys(a: DataFrame, b: DataFrame, key: str, distinct: bool = False) -> DataFrame:
+    """Keys of both inputs concatenated (repeats kept unless ``distinct``)."""
+    out = a.select(key).unionByName(b.select(key))
+    return out.distinct() if distinct else out
+
+
+def intersect_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Distinct keys present in both inputs."""
+    return a.select(key).intersect(b.select(key))
+
+
+def stack_tables(tables) -> DataFrame:
+    """Stack tables with different columns; a column missing from a table is null there."""
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), list(tables))

@@ -38,6 +38,25 @@ def fit_log_model(cohort: DataFrame, outcome: str) -> LogitFit:
     return fit
 
 
+QUADRATIC_TERMS = ("t", "c_k", "t_c_k", "sq_c", "t_sq_c", "u_k", "sq_u")
+
+
+def fit_quadratic(cohort: DataFrame, outcome: str) -> LogitFit:
+    """Quadratic form: t, c, t*c, c^2, t*c^2, u, u^2 (counts in thousands, squares explicit),
+    era effects absorbed and errors clustered by era."""
+    d = design_matrix(cohort, outcome, keep=["era"])
+    u_k = cohort_u_thousands()
+    d = d.withColumn("t_c_k", F.col("t") * F.col("c_k")).withColumn("t_sq_c", F.col("t") * F.col("sq_c"))
+    d = d.withColumn("u_k", u_k).withColumn("sq_u", F.col("u_k") * F.col("u_k"))
+    fit = fit_logit(d, "y", list(QUADRATIC_TERMS), effects=["era"], cluster="era")
+    _report(f"quadratic logit {outcome}", fit)
+    return fit
+
+
+def cohort_u_thousands():
+    return F.expm1(F.col("log_u")) / 1000.0
+
+
 def fit_agency_effects(added: DataFrame) -> LogitFit:
     """Agency fixed effects, slopes t, log_u and era dummies, errors clustered by agency."""
     d = design_matrix(added, "added", keep=["agency"]).where(F.col("agency").isNotNull())
