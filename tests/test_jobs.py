@@ -178,3 +178,11 @@ def test_normalize_column_names(spark, sf001):
     assert out[("comment_hits", "commentOnDocumentId")] == "comment_on_id"
     assert out[("rule_documents", "documentId")] == "id"
     assert out[("document_hits", "frDocNum")] == "fr_doc_num"
+
+
+def test_form_letter_share_is_consistent(spark, sf001):
+    share = jobs.form_letter_share(spark, sf001).toPandas()
+    clusters = jobs.form_letter_clusters(spark, sf001).toPandas()
+    assert share.clustered.sum() == len(clusters)
+    assert (share.clustered <= share.comments).all() and (share.weighted_clustered <= share.weighted).all()
+    assert ((share.share >= 0) & (share.share <= 1)).all()

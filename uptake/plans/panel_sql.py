@@ -338,3 +338,22 @@ FROM finals f
 LEFT JOIN (SELECT docket_id, summary FROM excerpts WHERE document_type = 'Rule' AND summary <> '') e USING (docket_id)
 WHERE f.docket_id IN (SELECT docket_id FROM added WHERE added AND in_comments)
 """
+
+MENTION_RATES_PAIRED_SQL = PANEL_CTES + """
+, paired AS (
+  SELECT docket_id FROM panel GROUP BY docket_id
+  HAVING count(*) FILTER (WHERE document_type = 'Proposed Rule') > 0
+     AND count(*) FILTER (WHERE document_type = 'Rule') > 0
+)
+SELECT document_type, year,
+       count(*) FILTER (WHERE CASE WHEN document_type = 'Proposed Rule' THEN in_draft ELSE in_final END) AS mentioning,
+       count(*) FILTER (WHERE NOT CASE WHEN document_type = 'Proposed Rule' THEN in_draft ELSE in_final END) AS not_mentioning,
+       count(*) AS total,
+       (count(*) FILTER (WHERE CASE WHEN document_type = 'Proposed Rule' THEN in_draft ELSE in_final END)) / count(*) AS rate
+FROM panel WHERE docket_id IN (SELECT docket_id FROM paired) GROUP BY document_type, year
+"""
+
+PANEL_WITH_AGENCY_TOTALS_SQL = PANEL_CTES + """
+SELECT p.*, pr.final_mention_rows, pr.draft_mention_rows, pr.comment_mentions, pr.final_mention_share
+FROM panel p JOIN profile pr ON p.agency IS NOT DISTINCT FROM pr.agency
+"""
