@@ -42,17 +42,7 @@ def _commit(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFra
 
 def _commit_set(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several tables as one committed version (all visible together, or none)."""
-    table = VersionedTable(spark, workspace(spark, root, name))
-    fs = table._fs()
-    import re
-
-    used = [int(m.group(1)) for n in fs.names() if (m := re.match(r"^(?:v=|_commit_)(\d+)$", n))]
-    version = max(used, default=0) + 1
-    base = table.version_path(version)
-    for part, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{part}")
-    fs.touch(f"_commit_{version}")
-    return {part: spark.read.parquet(f"{base}/{part}") for part in tables}
+    return VersionedTable(spark, workspace(spark, root, name)).write_set(tables)
 
 
 # refresh -------------------------------------------------------------------------------------

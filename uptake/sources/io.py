@@ -109,23 +109,36 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(version))
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and commit it; return the version number.
-
-        The new version number skips any folder left by an interrupted write, so an
-        uncommitted folder is never reused or read.
-        """
-        fs = self._fs()
-        names = fs.names()
+    def next_version(self) -> int:
+        """A version number above every folder and marker present, so a folder left by an
+        interrupted write is never reused or read."""
+        names = self._fs().names()
         used = [int(m.group(1)) for n in names if (m := _VERSION.match(n) or _COMMIT.match(n))]
-        version = max(used, default=0) + 1
+        return max(used, default=0) + 1
+
+    def commit(self, version: int) -> None:
+        """Make ``version`` visible to readers (written only after its data is complete)."""
+        self._fs().touch(f"_commit_{version}")
+
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version and commit it; return the version number."""
+        version = self.next_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
-        fs.touch(f"_commit_{version}")
+        self.commit(version)
         return version
 
+    def write_set(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables as sub-folders of one version, committed together."""
+        version = self.next_version()
+        base = self.version_path(version)
+        for part, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{base}/{part}")
+        self.commit(version)
+        return {part: self.spark.read.parquet(f"{base}/{part}") for part in tables}
+
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> dict[str, int]:
     """Commit each named table under ``path``; return the committed version per table."""
@@ -143,10 +156,7 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
     Returns the committed folder. Read it back with :func:`read_csv_export`.
     """
     table = VersionedTable(spark, path)
-    fs = table._fs()
-    names = fs.names()
-    used = [int(m.group(1)) for n in names if (m := _VERSION.match(n) or _COMMIT.match(n))]
-    version = max(used, default=0) + 1
+    version = table.next_version()
     target = table.version_path(version)
     (
         df.write.mode("errorifexists")
@@ -156,7 +166,7 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
         .option("nullValue", "NA")
         .csv(target)
     )
-    fs.touch(f"_commit_{version}")
+    table.commit(version)
     return target
 
 
