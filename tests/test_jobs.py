@@ -186,3 +186,26 @@ def test_form_letter_share_is_consistent(spark, sf001):
     assert share.clustered.sum() == len(clusters)
     assert (share.clustered <= share.comments).all() and (share.weighted_clustered <= share.weighted).all()
     assert ((share.share >= 0) & (share.share <= 1)).all()
+
+
+def test_extract_page_links_matches_html_parser(spark, sf001, raw):
+    from html.parser import HTMLParser
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.links = []
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "a":
+                self.links += [v for k, v in attrs if k == "href" and v is not None]
+
+    got = {r.page_id: r for r in jobs.extract_page_links(spark, sf001).collect()}
+    for page_id, html in zip(raw["docket_pages"].page_id, raw["docket_pages"].html):
+        if html is None:
+            assert got[page_id].links == [] and got[page_id].text is None
+            continue
+        parser = Links()
+        parser.feed(html)
+        assert got[page_id].links == parser.links
+        assert "<" not in got[page_id].text and "  " not in got[page_id].text
