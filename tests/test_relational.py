@@ -71,3 +71,24 @@ def test_key_set_operations(spark):
     assert [r.k for r in intersect_keys(a, b, "k").collect()] == ["y"]
     s = stack_tables([a.withColumn("p", F.lit(1)), b.withColumn("q", F.lit("w"))])
     assert s.count() == 5 and set(s.columns) == {"k", "p", "q"}
+
+
+def test_fill_across_buckets_matches_single_window(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = []
+    for g in ("a", "b"):
+        for seq in range(0, 300, 3):
+            rows.append((g, seq, rng.choice([None, None, None, float(seq)])))
+    df = spark.createDataFrame(rows, "g string, s long, v double")
+    small = {(r.g, r.s): r.v for r in fill_within_group(df, "g", "s", ["v"], "updown", bucket_width=16).collect()}
+    whole = {(r.g, r.s): r.v for r in fill_within_group(df, "g", "s", ["v"], "updown", bucket_width=10**6).collect()}
+    assert small == whole
+    # brute force: next non-null value, else previous
+    for (g, s), v in whole.items():
+        seqs = sorted(x for (h, x) in whole if h == g)
+        orig = {r[1]: r[2] for r in rows if r[0] == g}
+        nxt = [orig[x] for x in seqs if x >= s and orig[x] is not None]
+        prv = [orig[x] for x in seqs if x <= s and orig[x] is not None]
+        assert v == (nxt[0] if nxt else (prv[-1] if prv else None))

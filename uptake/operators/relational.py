@@ -105,35 +105,55 @@ def max_per_key_with_ties(df: DataFrame, keys, order_col: str) -> DataFrame:
     return joined.where(F.col(order_col).eqNullSafe(F.col("__best"))).drop("__best")
 
 
-def fill_within_group(df: DataFrame, keys, order: str, columns, direction: str = "updown") -> DataFrame:
-    """Fill nulls from neighbouring rows of the same group, in ``order``.
+def fill_within_group(
+    df: DataFrame, keys, order: str, columns, direction: str = "updown", bucket_width: int = 4096
+) -> DataFrame:
+    """Fill nulls from neighbouring rows of the same group, in the numeric ``order`` column.
 
     ``down`` takes the previous non-null value, ``up`` the next; ``updown`` tries the next value
     first and then the previous one, ``downup`` the reverse. Rows whose group key is null are
     left as they are.
+
+    The fill is a segmented scan, so no group is gathered into one task however large it is:
+    rows are cut into buckets of ``bucket_width`` consecutive order values, filled within their
+    bucket by a window, and then take values carried across buckets from a per-bucket summary
+    (one row per bucket) when their own bucket has none.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy(order).rowsBetween(0, Window.unboundedFollowing)
+    columns = list(columns)
+    if direction not in ("down", "up", "updown", "downup"):
+        raise ValueError(f"unknown direction {direction!r}")
     key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    # Rows without a group key bypass the window, so they never pile up in one task.
+    # Rows without a group key bypass the fill, so they never pile up in one task.
     keyless = df.where(~key_present)
-    out = df.where(key_present)
+    rows = df.where(key_present).withColumn("__bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    part = [*keys, "__bucket"]
+    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*part).orderBy(order).rowsBetween(0, Window.unboundedFollowing)
+    for c in columns:
+        rows = rows.withColumn(f"__prev_{c}", F.last(c, ignorenulls=True).over(before))
+        rows = rows.withColumn(f"__next_{c}", F.first(c, ignorenulls=True).over(after))
+    # Per bucket: its last and first non-null value of each column (partial aggregates).
+    summary = rows.groupBy(*part).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__last_{c}") for c in columns],
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__first_{c}") for c in columns],
+    )
+    earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
+    carry = summary.select(
+        *part,
+        *[F.last(f"__last_{c}", ignorenulls=True).over(earlier).alias(f"__in_{c}") for c in columns],
+        *[F.first(f"__first_{c}", ignorenulls=True).over(later).alias(f"__out_{c}") for c in columns],
+    )
+    rows = rows.join(carry, part, "left")
+    out = rows
     for c in columns:
-        prev = F.last(c, ignorenulls=True).over(before)
-        nxt = F.first(c, ignorenulls=True).over(after)
-        if direction == "down":
-            filled = prev
-        elif direction == "up":
-            filled = nxt
-        elif direction == "updown":
-            filled = F.coalesce(nxt, prev)
-        elif direction == "downup":
-            filled = F.coalesce(prev, nxt)
-        else:
-            raise ValueError(f"unknown direction {direction!r}")
+        prev = F.coalesce(F.col(f"__prev_{c}"), F.col(f"__in_{c}"))
+        nxt = F.coalesce(F.col(f"__next_{c}"), F.col(f"__out_{c}"))
+        filled = {"down": prev, "up": nxt, "updown": F.coalesce(nxt, prev), "downup": F.coalesce(prev, nxt)}[direction]
         out = out.withColumn(c, filled)
-    return out.unionByName(keyless)
+    helpers = [f"__{p}_{c}" for c in columns for p in ("prev", "next", "in", "out")]
+    return out.drop("__bucket", *helpers).select(*df.columns).unionByName(keyless)
 
 
 def add_group_totals(df: DataFrame, keys, measures: dict[str, Column]) -> DataFrame:
