@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from uptake.operators.relational import (
+    broadcast_if_small,
     fill_within_group,
     flag_membership,
     max_per_key_with_ties,
@@ -92,3 +93,12 @@ def test_fill_across_buckets_matches_single_window(spark):
         nxt = [orig[x] for x in seqs if x >= s and orig[x] is not None]
         prv = [orig[x] for x in seqs if x <= s and orig[x] is not None]
         assert v == (nxt[0] if nxt else (prv[-1] if prv else None))
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    small = spark.createDataFrame([(k,) for k in range(3)], "k int")
+    large = spark.range(50).withColumnRenamed("id", "k")
+    assert broadcast_if_small(small, max_rows=3) is not small
+    assert broadcast_if_small(large, max_rows=10) is large
+    joined = large.join(broadcast_if_small(small, max_rows=3), "k")
+    assert sorted(r.k for r in joined.collect()) == [0, 1, 2]

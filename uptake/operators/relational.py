@@ -18,6 +18,22 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count shows it has at most ``max_rows`` rows.
+
+    The count stops reading after ``max_rows + 1`` rows. A larger table comes back unmarked, so
+    its join shuffles both sides on the key (adaptive execution may still broadcast it when its
+    measured size is small enough). Call it on tables that are cheap to count, such as
+    checkpointed aggregates.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; one copy of each key column is kept.
 

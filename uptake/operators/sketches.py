@@ -12,6 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.operators.relational import broadcast_if_small
+from uptake.session import checkpoint_root
+
 
 def seeded_key(seed: int, *cols) -> Column:
     """A pseudo-random 64-bit key per row that depends only on ``seed`` and the given values."""
@@ -69,8 +72,10 @@ def kernel_density(values: DataFrame, value: str, keys, points: int = 512, cut:
     stats = stats.withColumn("__from", F.col("__min") - cut * F.col("bandwidth"))
     stats = stats.withColumn("__step", (F.col("__max") - F.col("__min") + 2 * cut * F.col("bandwidth")) / (points - 1))
     weights = values.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
-    # One row per group: bounded by the number of groups.
-    grid = weights.join(F.broadcast(stats), keys, "inner")
+    # One row per group: broadcast when a count confirms it is small.
+    checkpoint_root(values.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    grid = weights.join(broadcast_if_small(stats), keys, "inner")
     grid = grid.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
     grid = grid.withColumn("x", F.col("__from") + (F.col("point") - 1) * F.col("__step"))
     z = (F.col("x") - F.col("__v")) / F.col("bandwidth")

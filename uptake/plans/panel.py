@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.periods import era_by_date
 from uptake.functions.text import clean_snippet, contains_ci, year_label
-from uptake.operators.relational import null_safe_join
+from uptake.operators.relational import broadcast_if_small, null_safe_join
 from uptake.plans.refresh import DRAFT, FINAL, comment_dockets, counted_document_hits
 
 # Drafts and finals posted on or before this day are outside the study period.
@@ -116,10 +116,9 @@ def agency_profile(panel: DataFrame) -> DataFrame:
 def kept_agency_rows(panel: DataFrame, profile: DataFrame) -> DataFrame:
     """Panel rows of agencies in ``profile`` (a null agency matches a null-agency profile row).
 
-    The profile has one row per agency, a table bounded by the number of agencies, so it is
-    broadcast.
+    The profile has one row per agency; it is broadcast once a count confirms it is small.
     """
-    return null_safe_join(panel, F.broadcast(profile.select("agency")), ["agency"], "left_semi")
+    return null_safe_join(panel, broadcast_if_small(profile.select("agency")), ["agency"], "left_semi")
 
 
 def panel_with_agency_totals(panel: DataFrame, profile: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def panel_with_agency_totals(panel: DataFrame, profile: DataFrame) -> DataFrame:
     totals = profile.select(
         "agency", "final_mention_rows", "draft_mention_rows", "comment_mentions", "final_mention_share"
     )
-    return null_safe_join(panel, F.broadcast(totals), ["agency"], "inner").select(
+    return null_safe_join(panel, broadcast_if_small(totals), ["agency"], "inner").select(
         *PANEL_COLUMNS, "final_mention_rows", "draft_mention_rows", "comment_mentions", "final_mention_share"
     )
 
@@ -177,7 +176,7 @@ def _final_rows(cohorts: DataFrame, panel: DataFrame, profile: DataFrame, condit
     chosen = cohorts.where((F.col("document_type") == FINAL) & condition).select("docket_id")
     finals = panel.where(F.col("document_type") == FINAL)
     rows = finals.join(chosen, "docket_id", "left_semi")
-    share = F.broadcast(profile.select("agency", "final_mention_share"))
+    share = broadcast_if_small(profile.select("agency", "final_mention_share"))
     return null_safe_join(rows, share, ["agency"], "left")
 
 
