@@ -288,7 +288,8 @@ def latest_comments(incoming: DataFrame) -> DataFrame:
     """One row per comment id, the newest ``last_modified_date`` first (for read-only analysis).
 
     A row_number window over the id, unlike a struct ``max``, lets the optimizer prune columns a
-    job does not read; ids are near-unique, so the window partitions stay small.
+    job does not read. Filtering on ``row_number() == 1`` plans a partial group limit before the
+    shuffle, so each map task sends at most one row per id and a much repeated id stays cheap.
     """
     w = Window.partitionBy("id").orderBy(F.col("last_modified_date").desc_nulls_last())
     ranked = incoming.withColumn("__rn", F.row_number().over(w))
