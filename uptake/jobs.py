@@ -199,6 +199,16 @@ def response_rates_by_volume(spark: SparkSession, root: str, threshold: int = 10
     return Rep.response_rates_by_volume(_corpus(spark, root).added, threshold)
 
 
+def response_rates_by_share(spark: SparkSession, root: str) -> DataFrame:
+    """Added-phrase rates split by whether the agency's final mention share is above the median."""
+    return Rep.response_rates_by_share(_corpus(spark, root).added)
+
+
+def agency_uptake_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency and year, the share of finals whose draft lacked the phrase that added it."""
+    return Rep.agency_uptake_trend(_corpus(spark, root).added)
+
+
 def mention_rates_by_year(spark: SparkSession, root: str, paired_only: bool = False) -> DataFrame:
     return Rep.mention_rates_by_year(_corpus(spark, root).panel, paired_only)
 

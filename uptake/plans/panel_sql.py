@@ -190,6 +190,24 @@ SELECT agency, in_comments, count(*) FILTER (WHERE NOT added) AS not_added,
 FROM added GROUP BY agency, in_comments
 """
 
+RESPONSE_RATES_BY_SHARE_SQL = PANEL_CTES + """
+, m AS (
+  SELECT median(final_mention_share) AS median_share
+  FROM (SELECT DISTINCT agency, final_mention_share FROM added WHERE final_mention_share IS NOT NULL)
+)
+SELECT final_mention_share > median_share AS share_above_median, in_comments, median_share,
+       count(*) FILTER (WHERE NOT added) AS not_added,
+       count(*) FILTER (WHERE added) AS added,
+       CAST(round_even(100.0 * count(*) FILTER (WHERE added) / count(*), 0) AS BIGINT) AS percent
+FROM added CROSS JOIN m GROUP BY ALL
+"""
+
+AGENCY_UPTAKE_TREND_SQL = PANEL_CTES + """
+SELECT agency, year, count(*) AS finals, count(*) FILTER (WHERE added) AS added,
+       (count(*) FILTER (WHERE added)) / count(*) AS share
+FROM added GROUP BY agency, year
+"""
+
 TRANSITION_COUNTS_SQL = PANEL_CTES + """
 SELECT in_comments, era,
        CASE WHEN in_draft AND in_final THEN 'both' WHEN in_final THEN 'final only'

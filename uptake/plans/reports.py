@@ -37,6 +37,30 @@ def response_rates_by_volume(added: DataFrame, threshold: int = 10) -> DataFrame
     return added_response_rates(rows, ["many_mentions"])
 
 
+def response_rates_by_share(added: DataFrame) -> DataFrame:
+    """Added-phrase rates with agencies split at the median of their final mention shares.
+
+    The median is taken over agencies (one share each), so a large agency weighs no more than a
+    small one; ``share_above_median`` is whether the row's agency lies above it. This separates
+    uptake at agencies that already use the phrase in many finals from uptake elsewhere. Rows
+    without a share form a null group.
+    """
+    shares = added.select("agency", "final_mention_share").where(F.col("final_mention_share").isNotNull())
+    median = shares.distinct().agg(F.median("final_mention_share").alias("median_share"))
+    # One row, attached through a constant key: broadcasting it is bounded.
+    rows = added.withColumn("__one", F.lit(1)).join(F.broadcast(median.withColumn("__one", F.lit(1))), "__one")
+    rows = rows.withColumn("share_above_median", F.col("final_mention_share") > F.col("median_share"))
+    return added_response_rates(rows, ["share_above_median", "in_comments", "median_share"])
+
+
+def agency_uptake_trend(added: DataFrame) -> DataFrame:
+    """Per agency and year: finals whose draft lacked the phrase, how many added it, and the share."""
+    out = added.groupBy("agency", "year").agg(
+        F.count(F.lit(1)).alias("finals"), F.count_if(F.col("added")).alias("added")
+    )
+    return out.withColumn("share", (F.col("added") / F.col("finals")).cast("double"))
+
+
 def own_stage_flag():
     """The row's own stage flag: ``in_draft`` for drafts, ``in_final`` for finals."""
     return F.when(F.col("document_type") == DRAFT, F.col("in_draft")).when(
