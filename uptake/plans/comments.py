@@ -103,12 +103,14 @@ def select_organized_comments(comments: DataFrame, min_copies: int = 2, min_word
     """One row per form letter: normalized text shared by several comments, long enough.
 
     Grouping is on a SHA-256 digest of the normalized text, so long texts are not shuffled;
-    a letter sent by a large share of all commenters still combines map-side.
+    a letter sent by a large share of all commenters still combines map-side. ``comments`` holds
+    one row per comment id (as the comment table does), so copies are a plain count of ids and
+    the only distinct count left (dockets) is planned as a two-level partial aggregation.
     """
     rows = with_normalized_text(comments).where(F.col("words") >= min_words)
     out = rows.groupBy("digest").agg(
         F.min(F.struct("id", "docket_id")).alias("__first"),
-        F.count_distinct("id").alias("copies"),
+        F.count("id").alias("copies"),
         F.count_distinct("docket_id").alias("dockets"),
         F.sum(F.coalesce(F.col("number_of_comments_received"), F.lit(1))).cast("bigint").alias("weighted"),
         F.max("words").cast("bigint").alias("words"),
