@@ -209,3 +209,22 @@ def test_extract_page_links_matches_html_parser(spark, sf001, raw):
         parser.feed(html)
         assert got[page_id].links == parser.links
         assert "<" not in got[page_id].text and "  " not in got[page_id].text
+
+
+def test_campaign_phrase_comments_split_phrase_hits(spark, sf001):
+    hits = jobs.phrase_comments(spark, sf001).toPandas()
+    clustered = set(jobs.form_letter_clusters(spark, sf001).toPandas().id)
+    hits = hits.assign(c=hits.id.isin(clustered))
+    want = hits.groupby("docket_id").agg(phrase_comments=("c", "size"), campaign_comments=("c", "sum")).sort_index()
+    got = jobs.campaign_phrase_comments(spark, sf001).toPandas().set_index("docket_id").sort_index()
+    assert list(got.index) == list(want.index)
+    assert list(got.phrase_comments) == list(want.phrase_comments)
+    assert list(got.campaign_comments) == list(want.campaign_comments)
+    assert (got.individual_comments == got.phrase_comments - got.campaign_comments).all()
+    assert want.campaign_comments.sum() > 0
+
+
+def test_campaign_phrase_comments_on_odd_rows(spark, data_dir):
+    got = jobs.campaign_phrase_comments(spark, f"{data_dir}/odd").collect()
+    assert all(r.phrase_comments == r.campaign_comments + r.individual_comments for r in got)
+    assert all(0.0 <= r.campaign_share <= 1.0 for r in got)

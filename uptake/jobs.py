@@ -345,6 +345,15 @@ def form_letter_share(spark: SparkSession, root: str) -> DataFrame:
     return share(comments, clusters(comments))
 
 
+def campaign_phrase_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Per docket, comments raising the phrase split into form-letter campaign copies and
+    individual comments."""
+    from uptake.plans.form_letters import campaign_phrase_comments as split, form_letter_clusters as clusters
+
+    comments = _corpus(spark, root).comments
+    return split(comments, clusters(comments))
+
+
 def comment_arrivals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streamed distinct comments per docket and day, resumable from its checkpoint."""
     base = workspace(spark, root, "streams", "comment_arrivals")
