@@ -6,6 +6,12 @@ in one batch or in two, counts once; there is no watermark because late comments
 counted. Each micro-batch writes the complete aggregate as a new committed version of the
 result table through ``foreachBatch``; progress and state live in the checkpoint folder, so a
 restarted query resumes from the last committed batch.
+
+Because nothing may be dropped for lateness, the deduplication state holds every comment id seen,
+spread over the state store's partitions by id. For corpora of tens of millions of comments, run
+the session with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps that state on local disk instead
+of executor memory; the provider is fixed in the checkpoint at the query's first run.
 """
 
 from __future__ import annotations
