@@ -118,13 +118,16 @@ def words_in_repeats(windows: Column) -> Column:
 
 
 def judge_documents(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """One row per document: ``row`` (all its columns) and ``quality`` (the verdict).
+    """One row per document: ``row`` (all its columns), ``quality`` (the verdict) and ``order``.
 
     ``quality`` holds ``text`` (lines that pass, joined as before), ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` and ``kept``. A null text
     has no words, is rejected and stays null; empty texts are rejected; repeated rows are judged
     like any other, and columns besides ``text`` may have any name. Needs no shuffle: each row is
     judged alone.
+
+    ``order`` numbers the rows. A filter that uses it stays above these steps; any other would be
+    pushed down into them, where it repeats the work on a text's words for each of them.
     """
 
     def has_word(line: Column) -> Column:
@@ -159,6 +162,7 @@ def judge_documents(documents: DataFrame, rules: LineRules = LineRules()) -> Dat
         (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long").alias("n_dup_lines"),
         repeats.cast("long").alias("n_repeat_words"),
         F.length(without_white(F.col("text"))).alias("left_chars"),
+        F.monotonically_increasing_id().alias("order"),
     )
     base_failed = (F.col("n_words") < rules.min_words) | (
         F.col("n_repeat_words") > F.lit(rules.max_repeat_share) * F.col("n_words")
@@ -176,6 +180,7 @@ def judge_documents(documents: DataFrame, rules: LineRules = LineRules()) -> Dat
             base_failed.alias("base_failed"),
             kept.alias("kept"),
         ).alias("quality"),
+        "order",
     )
 
 
@@ -187,5 +192,5 @@ def clean_documents(documents: DataFrame, rules: LineRules = LineRules()) -> Dat
     new = {"text": F.col("quality.text")}
     if "n_chars" in documents.columns:
         new["n_chars"] = F.length("quality.text").cast(documents.schema["n_chars"].dataType)
-    kept = judge_documents(documents, rules).where("quality.kept")
+    kept = judge_documents(documents, rules).where("quality.kept and order >= 0")
     return kept.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
