@@ -17,11 +17,10 @@ pairs of different groups are listed. Each candidate is confirmed on the full se
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -30,6 +29,8 @@ from uptake.llm.words import shingle_set, word_hashes
 from uptake.operators.graph import connected_components
 
 COORDINATES = 64
+#: Rounds in which each posting's sets are held against one of them, before pairs are listed.
+LEADER_ROUNDS = 1
 MATCHES = 35  # at a similarity of 0.8, 51 agree on average, with a standard deviation of 3.2
 
 _RANDOM = np.random.default_rng(9)
@@ -76,7 +77,7 @@ def sign_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def merged_postings(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and ``posting`` of the postings that need merging.
+    """``doc_id``, ``posting`` and its ``length``, for the postings that need merging.
 
     ``sets`` has a row per distinct set, with ``doc_id`` and ``signature``.
     """
@@ -98,7 +99,7 @@ def merged_postings(sets: DataFrame) -> DataFrame:
         posted.join(shared, "posting")
         .withColumn("place", F.row_number().over(common_first))
         .where(F.col("place") >= MATCHES)
-        .select("doc_id", "posting")
+        .select("doc_id", "posting", "length")
     )
 
 
@@ -142,6 +143,56 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def partner_limits(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id``, its set's ``size``, and ``most``, the largest set it can be linked with.
+
+    A shingle that no other candidate has is in no intersection. What remains bounds the
+    intersection, and with it the size of a partner. Sets that can't be linked with any are left out:
+    copies with many edits of their own drop out here, before they are held against each other.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, words in zip(batch.column("doc_id").to_pylist(), word_hashes(_texts(batch)), strict=True):
+                shingles = shingle_set(words, shingle_words).view(np.int64)
+                ids = np.full(len(shingles), doc_id)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingles)], names=["doc_id", "shingle"])
+
+    # A repeated doc_id brings its shingles twice, so they count as shared: the limit stays safe.
+    shingles = texts.mapInArrow(explode, "doc_id long, shingle long")
+    alone = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    most = F.floor(shared * F.lit(100 + percent) / F.lit(percent)) - F.col("size")
+    return (
+        sets.select("doc_id", F.col("n_shingles").alias("size"))
+        .join(own, "doc_id", "left")
+        .select("doc_id", "size", most.alias("most"))
+        .where(F.col("most") * 100 >= F.col("size") * percent)
+    )
+
+
+def _with_leader(postings: DataFrame, rank: Column) -> DataFrame:
+    """Pairs of each posting's set of highest ``rank`` with its sets of other components."""
+    ranked = postings.withColumn("rank", rank)
+    leader = F.max(F.struct("rank", "doc_id", "component", "size", "most")).alias("leader")
+    pairs = (
+        ranked.join(ranked.groupBy("posting").agg(leader), "posting")
+        .where("component != leader.component")
+        .where("size <= leader.most and leader.size <= most")
+    )
+    return pairs.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
+
+
+def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The postings that still hold sets of different components, with the component of each set."""
+    grouped = postings.drop("component").join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
+        "posting", "doc_id", F.coalesce("component", "doc_id").alias("component"), "size", "most"
+    )
+    ends = grouped.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return grouped.join(ends.where("low < high").select("posting"), "posting")
+
+
 def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -158,35 +209,45 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     sets = kept(
         signed.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min_by(F.struct("doc_id", "signature"), "doc_id").alias("first"))
-        .select("set_id", "first.doc_id", "first.signature")
+        .agg(F.min_by(F.struct("doc_id", "n_shingles", "signature"), "doc_id").alias("first"))
+        .select("set_id", "first.*")
     )
-    postings = kept(merged_postings(sets))
-    candidates = postings.select("doc_id").distinct()
+    merged = kept(merged_postings(sets))
+    candidates = merged.select("doc_id").distinct()
     texts = written(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id", "left_semi"),
         "candidate-texts",
     )
+    limits = partner_limits(sets, texts, shingle_words, percent)
+    postings = kept(merged.join(limits, "doc_id").withColumn("component", F.col("doc_id")))
 
     def links(pairs: DataFrame) -> DataFrame:
         return kept(confirmed(matching(pairs, sets), texts, shingle_words, percent))
 
-    first = postings.groupBy("posting").agg(F.min("doc_id").alias("a"))
-    to_first = links(postings.join(first, "posting").where("a < doc_id").select("a", F.col("doc_id").alias("b")))
-    groups = connected_components(to_first, "a", "b")
-
-    grouped = postings.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
-        "posting", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = grouped.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_postings = kept(grouped.join(mixed.where("low < high").select("posting"), "posting"))
-    a, b = (
-        open_postings.select("posting", F.col("doc_id").alias(side), F.col("component").alias(f"component_{side}"))
-        for side in ("a", "b")
-    )
-    across = links(a.join(b, "posting").where("component_a < component_b").select("a", "b"))
+    # The set that collides most is closest to the others: copies with edits of their own are more
+    # like the text they come from than like each other.
+    collisions = postings.groupBy("doc_id").agg(F.sum("length").alias("collisions"))
+    found = links(_with_leader(postings.join(collisions, "doc_id"), F.col("collisions")))
+    for number in range(LEADER_ROUNDS + 1):
+        components = connected_components(found, "a", "b")
+        unsettled = kept(_unsettled(postings, components))
+        if number < LEADER_ROUNDS:
+            # Another leader in each posting: a set is held against as many as it has postings.
+            pairs = _with_leader(unsettled, F.xxhash64("posting", "doc_id", F.lit(number)))
+        else:
+            a, b = (
+                unsettled.select(
+                    "posting",
+                    F.col("doc_id").alias(side),
+                    *(F.col(c).alias(f"{c}_{side}") for c in ("component", "size", "most")),
+                )
+                for side in ("a", "b")
+            )
+            fit = "component_a < component_b and size_a <= most_b and size_b <= most_a"
+            pairs = a.join(b, "posting").where(fit).select("a", "b")
+        found = found.unionByName(links(pairs))
 
-    components = connected_components(reduce(DataFrame.unionByName, [to_first, across]), "a", "b")
+    components = connected_components(found, "a", "b")
     of_set = sets.join(components, sets["doc_id"] == components["vertex"], "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id")
     )
