@@ -102,6 +102,8 @@ def parse_page(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
         name = (tag["name"] or "").lower()
         if not name:
             continue
+        if not tag["end"]:  # the page breaks off within this tag
+            break
         if name not in INLINE:
             texts.append((here, None))
         if name in ("html", "body"):
