@@ -179,8 +179,12 @@ def docket_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def added_response_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: how often a final added the phrase its draft lacked, with and without comments."""
-    return Rep.added_response_rates(_corpus(spark, root).added)
+    """Flagship: how often a final added the phrase its draft lacked, with and without comments.
+
+    The table is written to the corpus's workspace and returned from there.
+    """
+    corpus = _corpus(spark, root)
+    return corpus.written("added_response_rates", Rep.added_response_rates(corpus.added))
 
 
 def changed_response_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -325,10 +325,10 @@ def _irls(data, names, x, effects, clusters, cells, dropped_levels, max_iter, to
     if not converged:
         raise FitError(f"no convergence in {max_iter} iterations (separation is likely)")
     # At a finite maximum the Newton step vanishes; when the outcome is separated the deviance
-    # flattens while the coefficients keep drifting towards infinity.
-    max_eta = max(r["max_eta"] for r in rows)
-    if max_eta > 23.0 and np.max(np.abs(step)) > 1e-3:
-        raise FitError("fitted probabilities of 0 or 1 with diverging coefficients: the outcome is separated")
+    # flattens while some coefficient keeps growing by a good share of itself, however many rows
+    # there are.
+    if np.any(np.abs(step) > 1e-2 * np.abs(theta[kept]) + 1e-8):
+        raise FitError("a coefficient keeps growing while the fit stays the same: the outcome is separated")
     n_obs = int(sum(r["n"] for r in rows))
     dev = -2.0 * sum(r["ll"] for r in rows)
     slope_pos = [layout.n_dummies + j for j in range(k)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from uptake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex of an undirected edge list; the component is its
     smallest vertex."""
     checkpoint_root(edges.sparkSession)
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         e.select(F.col("b").alias("v"), F.col("a").alias("n"))
     )
     labels = adj.groupBy("v").agg(F.least(F.min("n"), F.first("v")).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         neighbour = labels.select(F.col("v").alias("n"), F.col("label").alias("nl"))
         proposals = adj.join(neighbour, "n").groupBy("v").agg(F.min("nl").alias("m"))
         step = labels.join(proposals, "v", "left").select(
@@ -35,8 +36,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         )
         jumped = jumped.checkpoint(eager=True)
         labels = jumped.select("v", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        changed = not jumped.where(F.col("label") != F.col("old")).isEmpty()
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

@@ -194,8 +194,8 @@ def fit_ols_coalitions(spark: SparkSession, coalitions: DataFrame, coded: DataFr
     rows = flag_membership(rows, adopting, "docket_id", "framed")
     rows = rows.join(sizes, rows["coalition_id"] == sizes["coalition"], "left")
     rows = rows.withColumn("__framed", F.col("framed").cast("double"))
-    rows = rows.withColumn("__size", F.coalesce(F.col("__size"), F.lit(1.0)))
-    rows = rows.where(F.col("coalition_type").isNotNull())
+    # A coalition without coded comments has no known size, so it can't enter the fit.
+    rows = rows.where(F.col("coalition_type").isNotNull() & F.col("__size").isNotNull())
     types = sorted(_levels(rows, "coalition_type"))
     rows, type_cols, type_names = _dummies(rows, "coalition_type", types[1:], "coalition_type")
     fit = fit_ols(

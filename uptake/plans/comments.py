@@ -182,12 +182,12 @@ def duplicate_document_keys(rule_documents: DataFrame) -> DataFrame:
 
 
 _SCRIPT_OR_STYLE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-_ANCHOR_HREF = r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*')"""
+_ANCHOR_HREF = r"""(?is)<a(?=\s)(?:[^>"']|"[^"]*"|'[^']*')*?\shref\s*=\s*("[^"]*"|'[^']*')"""
 
 
 def extract_page_links(pages: DataFrame) -> DataFrame:
     """Visible text and anchor link targets of stored pages (regex passes, no parser)."""
-    body = F.regexp_replace("html", _SCRIPT_OR_STYLE, " ")
+    body = F.regexp_replace("html", _SCRIPT_OR_STYLE, "")
     text = F.trim(F.regexp_replace(F.regexp_replace(body, r"<[^>]*>", " "), r"(?U)\s+", " "))
     quoted = F.regexp_extract_all(body, F.lit(_ANCHOR_HREF), 1)
     links = F.transform(quoted, lambda q: F.substring(q, F.lit(2), F.length(q) - 2))

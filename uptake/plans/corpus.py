@@ -12,6 +12,7 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.plans import panel as P
 from uptake.plans import refresh as R
@@ -22,7 +23,16 @@ _LOCK = threading.Lock()
 _CORPORA: dict[tuple[int, str], "Corpus"] = {}
 
 
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Changes when a file of the folder is added, removed or replaced: by name, size and time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.rstrip("/"))
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.bit_xor(mark)).first())
+
+
 class Corpus:
+    state: tuple = ()
+
     def __init__(self, spark: SparkSession, root: str, excluded=R.EXCLUDED_SUBTYPES):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -30,12 +40,14 @@ class Corpus:
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Corpus":
-        """The session's corpus for ``root`` (one per session and folder)."""
+        """The session's corpus for ``root``, planned anew once any of the folder's files has changed."""
         key = (id(spark), root.rstrip("/"))
+        state = input_state(spark, root)
         with _LOCK:
             corpus = _CORPORA.get(key)
-            if corpus is None or corpus.spark is not spark:
+            if corpus is None or corpus.spark is not spark or corpus.state != state:
                 corpus = cls(spark, root)
+                corpus.state = state
                 _CORPORA[key] = corpus
             return corpus
 
