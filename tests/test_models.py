@@ -6,6 +6,7 @@ import pytest
 
 from uptake.models.distributions import normal_two_sided, student_t_two_sided
 from uptake.models.logit import FitError, fit_logit
+from uptake.models.store import model_table
 from uptake.models.ols import fit_ols, fit_ols_absorbed
 
 
@@ -155,3 +156,7 @@ def test_tail_probabilities():
     assert abs(student_t_two_sided(2.228138852, 10) - 0.05) < 1e-8
     assert abs(student_t_two_sided(0.0, 5) - 1.0) < 1e-12
     assert math.isclose(student_t_two_sided(1.0, 1), 0.5, rel_tol=1e-9)
+
+
+def test_model_table_without_models_is_empty(spark):
+    assert model_table(spark, {}, {}).columns == ["label", "model", "estimate", "std_error", "stars", "order"]
