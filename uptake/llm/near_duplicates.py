@@ -10,8 +10,8 @@ postings of either set. Those are skipped, so a passage that many documents shar
 unless it makes up much of them.
 
 Merging goes in two steps, neither of which lists the pairs within a group of copies. First every
-set is held against the smallest one of each of its postings, which links most groups. Then only
-pairs of different groups are listed. Each candidate is confirmed on the full sets.
+set is held against a leading one of each of its postings, which links most groups. Then only
+pairs of different groups are listed, each once. Each candidate is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from uptake.operators.graph import connected_components
 COORDINATES = 64
 #: Rounds in which each posting's sets are held against one of them, before pairs are listed.
 LEADER_ROUNDS = 1
+#: Sets that may hold a shingle for it to be rare: pairs are then found by the shingle itself.
+RARE = 8
 MATCHES = 35  # at a similarity of 0.8, 51 agree on average, with a standard deviation of 3.2
 
 _RANDOM = np.random.default_rng(9)
@@ -143,13 +145,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def partner_limits(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``doc_id``, its set's ``size``, and ``most``, the largest set it can be linked with.
-
-    A shingle that no other candidate has is in no intersection. What remains bounds the
-    intersection, and with it the size of a partner. Sets that can't be linked with any are left out:
-    copies with many edits of their own drop out here, before they are held against each other.
-    """
+def exploded_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id`` and ``shingle``: a row for each shingle of each text's set."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,20 +155,78 @@ def partner_limits(sets: DataFrame, texts: DataFrame, shingle_words: int, percen
                 ids = np.full(len(shingles), doc_id)
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingles)], names=["doc_id", "shingle"])
 
-    # A repeated doc_id brings its shingles twice, so they count as shared: the limit stays safe.
-    shingles = texts.mapInArrow(explode, "doc_id long, shingle long")
-    alone = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+    return texts.select("doc_id", "text").mapInArrow(explode, "doc_id long, shingle long")
+
+
+def with_limits(sets: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """``sets`` with ``most``, the size of the largest set each can be linked with.
+
+    ``own`` counts shingles of a set that no partner has. What remains bounds the intersection, and
+    with it the size of a partner. Sets that can't be linked with any are left out.
+    """
     shared = F.col("size") - F.coalesce("own", F.lit(0))
     most = F.floor(shared * F.lit(100 + percent) / F.lit(percent)) - F.col("size")
     return (
-        sets.select("doc_id", F.col("n_shingles").alias("size"))
-        .join(own, "doc_id", "left")
-        .select("doc_id", "size", most.alias("most"))
+        sets.join(own, "doc_id", "left")
+        .withColumn("most", most)
+        .drop("own")
         .where(F.col("most") * 100 >= F.col("size") * percent)
     )
 
 
+def partner_limits(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id``, its set's ``size``, and ``most``, the largest set it can be linked with.
+
+    A shingle that no other candidate has is in no intersection. Copies with many edits of their own
+    drop out here, before they are held against each other.
+    """
+    # A repeated doc_id brings its shingles twice, so they count as shared: the limit stays safe.
+    shingles = exploded_shingles(texts, shingle_words)
+    alone = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+    return with_limits(sets.select("doc_id", F.col("n_shingles").alias("size")), own, percent)
+
+
+def _pairs_by(key: str, rows: DataFrame, *more: str) -> tuple[DataFrame, str]:
+    """``rows`` joined with themselves on ``key``, and the condition on pairs that may be linked."""
+    a, b = (
+        rows.select(key, *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "size", "most", *more)))
+        for side in ("a", "b")
+    )
+    return a.join(b, key), "component_a < component_b and size_a <= most_b and size_b <= most_a"
+
+
+def pairs_of_groups(unsettled: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of sets of different components that may be linked.
+
+    Edited copies often share an edit with a few others. Pairs that share such a rare shingle are
+    found by it, and each shingle brings at most ``RARE`` partners. For all other pairs rare
+    shingles are in no intersection, which leaves few sets to pair by their postings.
+    """
+    members = kept(unsettled.select("doc_id", "component", "size", "most").distinct())
+    shingles = exploded_shingles(texts.join(members, "doc_id", "left_semi"), shingle_words)
+    few = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    rare = kept(shingles.join(few, "shingle"))
+    joined, may_link = _pairs_by("shingle", rare.where("n > 1").join(members, "doc_id"))
+    by_shingle = joined.where(may_link)
+
+    own = rare.groupBy("doc_id").agg(F.countDistinct("shingle").alias("own"))
+    limited = with_limits(members.drop("most"), own, percent)
+    # A pair is listed under the first posting that both have, and under no later one.
+    earlier = Window.partitionBy("doc_id").orderBy("posting").rowsBetween(Window.unboundedPreceding, -1)
+    postings = (
+        unsettled.select("doc_id", "posting")
+        .distinct()
+        .join(limited, "doc_id")
+        .withColumn("earlier", F.collect_list("posting").over(earlier))
+    )
+    joined, may_link = _pairs_by("posting", postings, "earlier")
+    by_posting = joined.where(may_link).where(~F.arrays_overlap("earlier_a", "earlier_b"))
+    return by_shingle.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).unionByName(
+        by_posting.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    )
+
+
 def _with_leader(postings: DataFrame, rank: Column) -> DataFrame:
     """Pairs of each posting's set of highest ``rank`` with its sets of other components."""
     ranked = postings.withColumn("rank", rank)
@@ -235,16 +290,7 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
             # Another leader in each posting: a set is held against as many as it has postings.
             pairs = _with_leader(unsettled, F.xxhash64("posting", "doc_id", F.lit(number)))
         else:
-            a, b = (
-                unsettled.select(
-                    "posting",
-                    F.col("doc_id").alias(side),
-                    *(F.col(c).alias(f"{c}_{side}") for c in ("component", "size", "most")),
-                )
-                for side in ("a", "b")
-            )
-            fit = "component_a < component_b and size_a <= most_b and size_b <= most_a"
-            pairs = a.join(b, "posting").where(fit).select("a", "b")
+            pairs = pairs_of_groups(unsettled, texts, shingle_words, percent)
         found = found.unionByName(links(pairs))
 
     components = connected_components(found, "a", "b")
