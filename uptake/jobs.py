@@ -191,6 +191,22 @@ def changed_response_rates(spark: SparkSession, root: str) -> DataFrame:
     return Rep.changed_response_rates(_corpus(spark, root).changed)
 
 
+def changed_rates_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """Per era, how often a final changed its draft's passage, with and without comments on it."""
+    return Rep.changed_response_rates(_corpus(spark, root).changed, ["era", "in_comments"])
+
+
+def changed_rates_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency, how often a final changed its draft's passage, with and without comments on it."""
+    return Rep.changed_response_rates(_corpus(spark, root).changed, ["agency", "in_comments"])
+
+
+def changed_rates_by_volume(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """How often a final changed its draft's passage, by whether many comments raised the phrase."""
+    changed = Rep.with_many_mentions(_corpus(spark, root).changed, threshold)
+    return Rep.changed_response_rates(changed, ["many_mentions"])
+
+
 def response_rates_by_era(spark: SparkSession, root: str) -> DataFrame:
     return Rep.added_response_rates(_corpus(spark, root).added, ["era", "in_comments"])
 
@@ -234,6 +250,11 @@ def mention_shares(spark: SparkSession, root: str) -> DataFrame:
     return Rep.mention_shares(_corpus(spark, root).panel)
 
 
+def mention_shares_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each era's draft dockets that mention the phrase."""
+    return Rep.mention_shares(_corpus(spark, root).panel, "era")
+
+
 def agency_era_share_matrix(spark: SparkSession, root: str) -> DataFrame:
     return Rep.agency_era_share_matrix(_corpus(spark, root).panel)
 

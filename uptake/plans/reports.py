@@ -28,13 +28,17 @@ def added_response_rates(added: DataFrame, keys=("in_comments",)) -> DataFrame:
     return response_rates(added, "added", list(keys), "not_added", "added")
 
 
-def changed_response_rates(changed: DataFrame) -> DataFrame:
-    return response_rates(changed, "changed", ["in_comments"], "same", "changed")
+def changed_response_rates(changed: DataFrame, keys=("in_comments",)) -> DataFrame:
+    return response_rates(changed, "changed", list(keys), "same", "changed")
+
+
+def with_many_mentions(cohort: DataFrame, threshold: int = 10) -> DataFrame:
+    """``cohort`` with ``many_mentions``: whether ``threshold`` comments or more raise the phrase."""
+    return cohort.withColumn("many_mentions", F.col("mention_comments") >= threshold)
 
 
 def response_rates_by_volume(added: DataFrame, threshold: int = 10) -> DataFrame:
-    rows = added.withColumn("many_mentions", F.col("mention_comments") >= threshold)
-    return added_response_rates(rows, ["many_mentions"])
+    return added_response_rates(with_many_mentions(added, threshold), ["many_mentions"])
 
 
 def response_rates_by_share(added: DataFrame) -> DataFrame:
@@ -103,10 +107,10 @@ def mention_rates_by_term(panel: DataFrame) -> DataFrame:
     return out.withColumn("rate", F.col("mentioning") / F.col("total"))
 
 
-def mention_shares(panel: DataFrame) -> DataFrame:
-    """Share of each agency's distinct draft dockets that mention the phrase."""
+def mention_shares(panel: DataFrame, key: str = "agency") -> DataFrame:
+    """Share of distinct draft dockets that mention the phrase, per value of ``key``."""
     is_draft = F.col("document_type") == DRAFT
-    out = panel.groupBy("agency").agg(
+    out = panel.groupBy(key).agg(
         F.count_distinct(F.when(is_draft, F.col("docket_id"))).alias("draft_dockets"),
         F.count_distinct(F.when(is_draft & F.col("in_draft"), F.col("docket_id"))).alias(
             "draft_mention_dockets"
@@ -114,7 +118,7 @@ def mention_shares(panel: DataFrame) -> DataFrame:
         F.count_distinct("docket_id").alias("dockets"),
     )
     share = F.try_divide(F.col("draft_mention_dockets"), F.col("draft_dockets")).cast("double")
-    return out.select("agency", "draft_dockets", "draft_mention_dockets", share.alias("draft_mention_share"), "dockets")
+    return out.select(key, "draft_dockets", "draft_mention_dockets", share.alias("draft_mention_share"), "dockets")
 
 
 def agency_era_share_matrix(panel: DataFrame, eras=ERAS) -> DataFrame:
