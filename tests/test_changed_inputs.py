@@ -24,6 +24,29 @@ def test_new_export_in_same_folder_is_read(spark, sf001, scratch):
     assert first <= 300 and second.count() == hits.select("documentId").distinct().count()
 
 
+def test_exports_of_two_folders_merge_in_one_store(spark, sf001, scratch):
+    halves = []
+    for name, keep in (("january", lambda t: t.slice(0, t.num_rows // 2)), ("february", lambda t: t.slice(t.num_rows // 2))):
+        halves.append(f"{scratch}/{name}")
+        shutil.copytree(sf001, halves[-1])
+        for table in ("comment_hits", "rule_stages", "rule_documents"):
+            pq.write_table(keep(pq.read_table(f"{sf001}/{table}.parquet")), f"{halves[-1]}/{table}.parquet")
+    spark.conf.set("spark.uptake.store", scratch.rsplit("/", 1)[-1])
+    try:
+        for folder in halves:
+            comments = jobs.ingest_comment_hits(spark, folder)
+            stages = jobs.refresh_documents(spark, folder)
+            counts = {r.table_name: r.rows for r in jobs.refresh_raw_data(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.uptake.store")
+    all_comments = spark.read.parquet(f"{sf001}/comment_hits.parquet").select("documentId").distinct().count()
+    assert comments.count() == counts["comments"] == all_comments
+    assert stages.count() == counts["stages"]
+    whole = jobs.refresh_documents(spark, sf001)
+    keys = ["docket_id", "document_type", "year"]
+    assert sorted(stages.select(keys).collect()) == sorted(whole.select(keys).collect())
+
+
 @pytest.mark.parametrize("n", [200, 20_000])
 def test_one_separated_row_is_reported(spark, n):
     pick = np.random.default_rng(0)

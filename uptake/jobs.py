@@ -65,8 +65,17 @@ def load_document_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Merged stage table, committed atomically in place of the previous snapshot."""
-    return _commit(spark, root, "stages", _corpus(spark, root).stages)
+    """Merged stage table, committed in place of the previous snapshot, which it starts from."""
+    table = VersionedTable(spark, workspace(spark, root, "stages"))
+    return _commit(spark, root, "stages", _merged_stages(_corpus(spark, root), table.read() if table.exists() else None))
+
+
+def _merged_stages(c: Corpus, earlier: DataFrame | None) -> DataFrame:
+    """The export's stages and documents merged into an ``earlier`` stage table, if there is one."""
+    if earlier is None:
+        return c.stages
+    snapshots = c.rule_stages.select(*R.STAGE_COLUMNS).unionByName(earlier)
+    return R.refresh_documents(c.documents, snapshots, c.excluded)
 
 
 def _hit_tables(c: Corpus) -> dict[str, DataFrame]:
@@ -100,15 +109,20 @@ def ingest_comment_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_raw_data(spark: SparkSession, root: str) -> DataFrame:
-    """Whole refresh: validate inputs, write the six refreshed tables together, count their rows."""
+    """Whole refresh: validate inputs, write the six refreshed tables together, count their rows.
+
+    Stages and comments are merged into those of the last refresh.
+    """
     for name in ("rule_documents", "rule_stages", "document_hits", "comment_hits"):
         check_schema(spark.read.parquet(table_path(root, name)), name)
     c = _corpus(spark, root)
     hits = _hit_tables(c)
     had, lacked = R.split_finals(hits["final_hits"], hits["draft_hits"])
     tables = {
-        "stages": c.stages,
-        "comments": c.comments,
+        "stages": _merged_stages(c, _earlier(spark, root, "refresh", "stages")),
+        "comments": R.upsert_comments(
+            R.normalize_comment_hits(c.comment_hits), _earlier(spark, root, "refresh", "comments")
+        ),
         "draft_hits": hits["draft_hits"],
         "final_hits": hits["final_hits"],
         "finals_draft_had_phrase": had.distinct(),

@@ -47,8 +47,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def workspace(spark: SparkSession, source: str, *parts: str) -> str:
     """Output folder for tables derived from the input folder ``source``.
 
-    Outputs of different inputs never share a folder: the folder name carries a digest of the
-    source path.
+    Outputs of different inputs share no folder, whose name carries a digest of the source path,
+    unless the session names a store in ``spark.uptake.store``: then exports of all folders are
+    merged into the tables of that store.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "uptake", digest, *parts])
+    store = spark.conf.get("spark.uptake.store", "")
+    folder = f"store-{store}" if store else hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return "/".join([checkpoint_root(spark), "uptake", folder, *parts])
