@@ -159,6 +159,33 @@ def test_main_text_leaves_furniture_out():
         assert main_text.extract_text(odd) == ("deep" if odd and odd.endswith("deep") else "")
 
 
+def _paragraphs(n, length, word):
+    return "".join(f"<p>{(word + ' ') * (length // (len(word) + 1))}</p>" for _ in range(n))
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_is_whole(around):
+    title = "<h1>" + "Title " * 10 + "</h1>"
+    items = "<ul>" + "<li>" + "</li><li>".join(["item " * 20] * 20) + "</li></ul>"
+    menu = "<div>" + "".join(f"<a href=x>Elsewhere {k}</a> " for k in range(9)) + "</div>"
+    for parts in (
+        [title, f"<div>{_paragraphs(8, 300, 'body')}</div>"],
+        [title, _paragraphs(1, 100, "intro"), items],
+        [f"<section>{_paragraphs(8, 300, 'first')}</section>", f"<section>{_paragraphs(4, 150, 'second')}</section>"],
+    ):
+        text = "".join(parts)
+        page = f"<body><nav>Menu</nav>{menu}<{around}>{text}</{around}><footer>(c)</footer></body>"
+        assert main_text.extract_text(page) == " ".join(re.sub("<[^>]*>", " ", text).split())
+
+
+def test_main_text_has_title_above_article_but_no_teasers():
+    teaser = "<article><h3><a href=x>Another story to read</a></h3><p>In short.</p></article>"
+    article = f"<article>{_paragraphs(5, 200, 'body')}</article>"
+    for around in ("main", "div"):
+        text = main_text.extract_text(f"<{around}><h1>Title</h1>{article}{teaser * 3}</{around}>")
+        assert text.startswith("Title body") and text.endswith("body")
+
+
 def test_mix_meets_targets(documents, empty):
     size = F.coalesce(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     mix = mixing.mix_documents(documents, size, slots=64).select("row.doc_id", "*").collect()

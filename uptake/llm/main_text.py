@@ -1,10 +1,10 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: its characters per tag, lowered the more of them are links. Text
-bodies are dense, menus are not. The element whose children have the largest sum of densities holds
-the main text; the lowest density on the way from it up to the body is the threshold for taking
-other parts of the page. Elements that by their name or class are page furniture are left out
-beforehand.
+bodies are dense, menus are not. The element whose children have the largest sum of densities shows
+where the main text is; the text is everything in the article, main element or page around it, so
+titles, short sections and lists stay. Elements that by their name or class are page furniture are
+left out beforehand, and lists of links beside the text afterwards.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ INLINE = {
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
     "var", "wbr",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end an open one of the same kind, within the nearest of the containers.
 ENDS_ITSELF = {
     "li": {"ul", "ol", "menu"},
@@ -52,13 +53,17 @@ _FURNITURE_NAME = re.compile(
 
 
 class _Element:
-    __slots__ = ("name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "inner", "skip")
+    __slots__ = (
+        "name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "inner", "skip",
+        "articles", "titles",
+    )
 
     def __init__(self, name: str, parent: _Element | None, skip: bool):
         self.name, self.parent, self.skip = name, parent, skip
         self.children: list[_Element] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.inner = 0.0
+        self.articles, self.titles = int(name == "article"), int(name == "h1")
 
 
 def _is_furniture(name: str, attributes: str, within: _Element) -> bool:
@@ -154,6 +159,8 @@ def _measure(elements: list[_Element], texts: list[tuple[_Element, str | None]])
             up.tags += element.tags + 1
             up.link_chars += element.link_chars
             up.link_tags += element.link_tags
+            up.articles += element.articles
+            up.titles += element.titles
     body = elements[0]
     linked = body.link_chars / max(1, body.chars)
     for element in elements:
@@ -170,6 +177,35 @@ def _measure(elements: list[_Element], texts: list[tuple[_Element, str | None]])
             element.inner = element.density
 
 
+def _block_around(element: _Element, body: _Element) -> _Element:
+    """The part of the page that an element's text belongs to.
+
+    This is the main element around it, or else the smallest part with all articles, and in both
+    cases with a title if the page has one. A page that marks neither is one part.
+    """
+    block, up = None, element
+    while up is not None:
+        if up.name == "main" or (up.name == "article" and block is None):
+            block = up
+        up = up.parent
+    if block is None:
+        return body
+    while block is not body and (
+        (block.name != "main" and block.articles < body.articles) or (body.titles and not block.titles)
+    ):
+        block = block.parent
+    return block
+
+
+def _links_elsewhere(element: _Element) -> bool:
+    """A list of links, or an article that is little more than a link to its page."""
+    if element.name in INLINE or element.name in HEADINGS:
+        return False
+    if element.name == "article":
+        return 4 * element.link_chars > element.chars
+    return element.link_tags > 2 and 2 * element.link_chars > element.chars
+
+
 def extract_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, white space runs as one space."""
     elements, texts = parse_page(html or "")
@@ -184,17 +220,36 @@ def extract_text(html: str | None) -> str:
     while (up := up.parent) is not None:
         threshold = min(threshold, up.density)
     taken: set[int] = set()
-    chosen: set[int] = set()
+    marked: dict[int, _Element] = {}  # the article, or main element without articles, around each element
+    whole: dict[int, _Element] = {}  # dense elements, or what is marked around them: all their text counts
     for element in elements:  # outer before inner
         parent = element.parent
+        if parent is not None and id(parent) in marked:
+            marked[id(element)] = marked[id(parent)]
+        elif element.name == "article" or (element.name == "main" and not element.articles):
+            marked[id(element)] = element
         dense = not element.skip and element.density >= threshold and element.chars > 0
         if dense and (parent is None or id(parent) in taken):
             taken.add(id(element))
-            chosen.add(id(best[id(element)]))
+            whole[id(best[id(element)])] = best[id(element)]
+    whole = {id(e): e for e in (marked.get(key, element) for key, element in whole.items())}
+    above: set[int] = set()
+    for up in whole.values():
+        while up is not None and id(up) not in above:
+            above.add(id(up))
+            up = up.parent
+    block = _block_around(main, elements[0])
+    full: set[int] = set()
     inside: set[int] = set()
     for element in elements:
-        if not element.skip and (id(element) in chosen or id(element.parent) in inside):
+        if element.skip:
+            continue
+        if id(element) in whole or id(element.parent) in full:
+            full.add(id(element))
             inside.add(id(element))
+        elif element is block or id(element.parent) in inside:
+            if id(element) in above or not _links_elsewhere(element):
+                inside.add(id(element))
     blocks = "".join(" " if text is None else text for element, text in texts if text is None or id(element) in inside)
     return " ".join(blocks.split())
 
