@@ -186,6 +186,22 @@ def test_main_text_has_title_above_article_but_no_teasers():
         assert text.startswith("Title body") and text.endswith("body")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'div class="sidebar-layout"', 'form id="page"'])
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_wrappers_named_after_furniture_keep_their_text(wrapper, around):
+    text = f"<h1>Title</h1>{_paragraphs(3, 100, 'body')}"
+    sidebar = "<div class=sidebar><p>Beside the text</p></div>"
+    comments = f"<div id=comments><article class=comment>{_paragraphs(2, 90, 'reply')}</article></div>"
+    page = f"<{wrapper}><{around}>{text}</{around}>{sidebar}{comments}</{wrapper.split()[0]}><footer>(c)</footer>"
+    assert main_text.extract_text(page) == " ".join(re.sub("<[^>]*>", " ", text).split())
+
+
+def test_long_comments_are_no_wrapper():
+    comments = f"<div id=comments><article class=comment>{_paragraphs(9, 300, 'reply')}</article></div>"
+    for around in ("article", "div"):
+        assert main_text.extract_text(f"<{around}><p>A short text.</p></{around}>{comments}") == "A short text."
+
+
 def test_mix_meets_targets(documents, empty):
     size = F.coalesce(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     mix = mixing.mix_documents(documents, size, slots=64).select("row.doc_id", "*").collect()

@@ -4,7 +4,7 @@ Every element gets a density: its characters per tag, lowered the more of them a
 bodies are dense, menus are not. The element whose children have the largest sum of densities shows
 where the main text is; the text is everything in the article, main element or page around it, so
 titles, short sections and lists stay. Elements that by their name or class are page furniture are
-left out beforehand, and lists of links beside the text afterwards.
+left out beforehand unless they wrap the page's text, and lists of links beside the text afterwards.
 """
 
 from __future__ import annotations
@@ -45,18 +45,20 @@ ENDS_ITSELF = {
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "math", "head", "object"}
 FURNITURE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alert", "menu", "form"}
 _FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
+    r"(?:^|[\s_-])(?<!\bwith[_-])(?<!\bhas[_-])(?<!\bno[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
     r"site-header|page-header|masthead|comments?|disqus\w*|replies|cookies?|consent|notice|alert|popup|modal|share|"
     r"sharing|social|newsletter|subscribe|signup|login|related|recommended)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: What readers write is often longer than the text it is about.
+_DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|replies)(?:$|[\s_-])", re.IGNORECASE)
 
 
 class _Element:
     __slots__ = (
-        "name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "inner", "skip",
-        "articles", "titles",
-    )
+        *("name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "inner", "skip"),
+        *("articles", "titles", "discussion"),
+    )
 
     def __init__(self, name: str, parent: _Element | None, skip: bool):
         self.name, self.parent, self.skip = name, parent, skip
@@ -64,10 +66,11 @@ class _Element:
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.inner = 0.0
         self.articles, self.titles = int(name == "article"), int(name == "h1")
+        self.discussion = False
 
 
 def _is_furniture(name: str, attributes: str, within: _Element) -> bool:
-    if within.skip or name in FURNITURE:
+    if name in FURNITURE:
         return True
     if name == "header":  # an article's own header holds its title
         while within.parent is not None and within.name not in ("article", "main"):
@@ -99,8 +102,7 @@ def parse_page(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     while at < len(html):
         tag = _TAG.search(html, at)
         if text := html[at : tag.start() if tag else len(html)]:
-            if not here.skip:
-                texts.append((here, unescape(text)))
+            texts.append((here, unescape(text)))
         if tag is None:
             break
         at = tag.end()
@@ -138,7 +140,12 @@ def parse_page(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
                 while here is not inner:
                     here = leave(here)
                 here = leave(here)
-        element = _Element(name, here, _is_furniture(name, tag["attributes"], here))
+        attributes = tag["attributes"]
+        element = _Element(name, here, _is_furniture(name, attributes, here))
+        if attributes and "=" in attributes:
+            element.discussion = any(
+                key.lower() != "role" and _DISCUSSION.search(value.strip("\"'")) for key, value in _ATTRIBUTE.findall(attributes)
+            )
         here.children.append(element)
         elements.append(element)
         open_names[name] = open_names.get(name, 0) + 1
@@ -146,10 +153,44 @@ def parse_page(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     return elements, texts
 
 
+def _leave_out_furniture(elements: list[_Element], texts: list[tuple[_Element, str | None]]) -> None:
+    """Extend ``skip`` to all that furniture contains, and lift it from what wraps the page's text.
+
+    Layouts often name a wrapper after a part of it, as in "sidebar-layout", or put the whole page
+    in a form. A wrapper holds the main element, the page's only article, or some of its articles
+    and most of its text; on a page without these elements, most of the text. Links don't count as
+    text.
+    """
+    places = {id(element): k for k, element in enumerate(elements)}
+    chars, articles, mains, titles = ([0] * len(elements) for _ in range(4))
+    for element, text in texts:
+        if text:
+            chars[places[id(element)]] += len(text.strip())
+    for k in range(len(elements) - 1, 0, -1):  # inner before outer
+        element, up = elements[k], places[id(elements[k].parent)]
+        articles[k] += element.name == "article" and not element.discussion
+        mains[k] += element.name == "main"
+        titles[k] += element.name == "h1"
+        chars[up] += chars[k] if element.name != "a" else 0
+        articles[up] += articles[k]
+        mains[up] += mains[k]
+        titles[up] += titles[k]
+    for k, element in enumerate(elements[1:], 1):
+        if element.parent.skip:
+            element.skip = True
+        elif element.skip:
+            most = 2 * chars[k] > chars[0]
+            if articles[0] or mains[0]:
+                wraps = mains[k] or (articles[k] and (articles[0] == 1 or most))
+            else:
+                wraps = most and (titles[k] or not element.discussion)
+            element.skip = not wraps
+
+
 def _measure(elements: list[_Element], texts: list[tuple[_Element, str | None]]) -> None:
     links = {id(e) for e in elements if e.name == "a"}
     for element, text in texts:
-        if text:
+        if text and not element.skip:
             element.chars += len(text.strip())
     for element in reversed(elements):  # inner before outer
         if id(element) in links:
@@ -209,6 +250,7 @@ def _links_elsewhere(element: _Element) -> bool:
 def extract_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, white space runs as one space."""
     elements, texts = parse_page(html or "")
+    _leave_out_furniture(elements, texts)
     _measure(elements, texts)
     # The best element of each subtree: the one whose children's densities have the largest sum.
     best = {id(e): e for e in elements}
