@@ -225,6 +225,14 @@ def test_mix_meets_targets(documents, empty):
         assert targets[s][0] == pytest.approx(want[s]) and abs(taken[s] - want[s]) <= 1
     texts = mixing.mixed_texts(documents, size)
     assert texts.columns == documents.columns
+    # Every text is whole, and no source is further from its target than half a document.
+    original, mixed = dict(enumerate(made_up_texts())), collections.Counter()
+    for r in texts.collect():
+        assert r["text"] == original[r["doc_id"]]
+        mixed[r["source"]] += sizes[r["doc_id"]]
+    for s in sources:
+        cut = [r["size"] for r in mix if r["row"]["source"] == s and 0 < r["words"] < r["size"]]
+        assert len(cut) <= 1 and abs(mixed[s] - want[s]) <= sum(cut) / 2 + 1
     assert mixing.mixed_texts(empty, size).count() == 0
 
 

@@ -186,20 +186,11 @@ def _stretch_slots(stretches: DataFrame, targets: DataFrame, slots: DataFrame, m
     return starts.join(listed, ["source_key", "stretch"], "left")
 
 
-def cut_to_words(text: Column, words: Column, size: Column) -> Column:
-    """The text up to its ``words``-th word, unchanged if that is all of its ``size`` words."""
-    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.when(words >= size, text).otherwise(F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), ""))
-
-
 def mixed_texts(documents: DataFrame, size: Column, **options) -> DataFrame:
     """The mix as documents: those taken twice appear twice, those left out are gone.
 
-    Same columns as ``documents``; ``n_chars``, if there is one, is counted anew.
+    Same columns as ``documents``. Texts are never cut: the document in which a source's target ends
+    is taken whole or left out, whichever comes nearer to the target.
     """
-    text = cut_to_words(F.col("row.text"), F.col("words"), F.col("size"))
-    new = {"text": text}
-    if "n_chars" in documents.columns:
-        new["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
-    mix = mix_documents(documents, size, **options).where("words > 0")
-    return mix.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
+    mix = mix_documents(documents, size, **options).where("words > 0 and 2 * words >= size")
+    return mix.select(*(F.col(f"row.`{c}`").alias(c) for c in documents.columns))
