@@ -255,6 +255,22 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(df.limit(0))).count() == 0
 
 
+def test_copies_do_not_crowd_out_labelled_texts(spark, monkeypatch):
+    # Made-up texts; "zumpkin" stands in for an insult.
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 100)
+    rows = [(f"text number {i} " + ("zumpkin" if i % 2 else "friend"), i % 2) for i in range(100)]
+    df = spark.createDataFrame(rows, "text string, toxic int")
+    first = df.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy")
+    numbered = df.union(copies).withColumn("doc_id", F.monotonically_increasing_id())
+    picked = toxicity.labelled_texts(numbered.drop("toxic"), numbered.drop("text"))
+    assert sorted(map(tuple, picked.collect())) == sorted(rows)
+    model = toxicity.fit_toxicity(df.union(copies))
+    new = spark.createDataFrame([(0, "a friend"), (1, "a zumpkin")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(new, model).collect()}
+    assert scores[0] < 0.5 < scores[1]
+
+
 def test_language_model_counts_and_learns(spark, documents, empty):
     held_out = F.col("doc_id") % 5 == 2
     rows = {r["doc_id"]: r for r in language_model.score_documents(documents, held_out).collect()}

@@ -108,7 +108,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", "toxic")
     held_out = _fold(5) == 0
-    learned = documents.where(~held_out).join(labels, "doc_id").select("text", "toxic")
+    learned = toxicity.labelled_texts(documents.where(~held_out), labels)
     scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(learned))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -105,14 +105,27 @@ def _fit(held: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, penalty: float
     return weights, bias
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct pairs of ``text`` and ``toxic`` that a fit uses, joined by ``doc_id``.
+
+    They are picked by their hashes, so that only these few texts are shuffled.
+    """
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    pairs = hashed.select("doc_id", "hash").join(known, "doc_id").select("hash", "toxic").distinct()
+    picked = pairs.orderBy("hash", "toxic").limit(MAX_LABELLED)
+    return hashed.join(F.broadcast(picked), "hash").select("text", "toxic").distinct()
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``labelled`` rows of ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
 
-    At most ``MAX_LABELLED`` rows are used, picked by a hash of the text. N-grams are counted over
+    Copies of a text with the same label count once. At most ``MAX_LABELLED`` of the distinct rows are
+    used, picked by a hash of the text. N-grams are counted over
     all of them on the cluster; the fit itself sees one bit per row and feature. Without any toxic
     or any other text, every text gets the share of toxic ones as its score.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
     sample = kept(rows.orderBy(F.xxhash64("text"), "toxic").limit(MAX_LABELLED).repartition(8))
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
