@@ -328,6 +328,15 @@ def test_lines_of_furniture_are_removed(spark):
     assert quality.clean_documents(df).first()["text"] == "\n".join(body)
 
 
+def test_marked_up_lines_stay(spark):
+    # Made-up lines; the junk is deliberate.
+    good = ["# Methods", "### Discussion", "## Notes ##", "**Note**", "- **Item**", "* one", "**Note:** see", "See **this**."]
+    junk = ["### $$$ %%%", "Home* | And | on", "And*** on### it%%%", "# a | b | c", "**", "* * * a * b", "a $ b # c", "### a%%% b***"]
+    df = spark.createDataFrame([(line,) for line in good + junk], "line string")
+    failed = df.select("line", quality.bad_punctuation(F.col("line"), quality.LineRules()).alias("bad")).collect()
+    assert [r["line"] for r in failed if not r["bad"]] == good
+
+
 def test_near_duplicates_match_brute_force(documents, empty):
     def shingles(text):
         words = (text or "").encode().lower().split()

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from uptake.llm.tables import WHITE, without_white, words_of
 
 SYMBOLS = "#*$%&|<>"
+#: Marks of a bullet, a heading and emphasis at the start of a line, and of the last two at its end.
+MARKS_BEFORE = r"^\s*(?:[*+-]\s+)?(?:#{1,6}\s+)?(?:(\*{1,3})([^*\s](?:[^*]*[^*\s])?)\1)?"
+MARKS_AFTER = r"(?:(\*{1,3})([^*\s](?:[^*]*[^*\s])?)\1([.,:;!?]?)|\s#+)\s*$"
 #: Phrases of page furniture, matched in lower case.
 BOILERPLATE = (
     "all rights reserved",
@@ -68,11 +71,19 @@ class LineRules:
 
 
 def bad_punctuation(line: Column, rules: LineRules) -> Column:
-    """A line full of symbols, or without any letter or digit."""
-    chars = without_white(line)
-    return (
-        F.length(chars) - F.length(F.translate(chars, SYMBOLS, "")) > F.length(chars) * F.lit(rules.max_symbol_share)
-    ) | ~F.rlike(line, F.lit(r"[\p{L}\p{N}]"))
+    """A line full of symbols, or without any letter or digit.
+
+    Marks of headings, bullets and emphasis around the line's words are no symbols.
+    """
+
+    def full_of_symbols(part: Column) -> Column:
+        chars = without_white(part)
+        symbols = F.length(chars) - F.length(F.translate(chars, SYMBOLS, ""))
+        return symbols > F.length(chars) * F.lit(rules.max_symbol_share)
+
+    inner = F.regexp_replace(F.regexp_replace(line, MARKS_BEFORE, "$2"), MARKS_AFTER, "$2$3")
+    # Few lines fail with their marks, and only those are searched for them.
+    return (full_of_symbols(line) & full_of_symbols(inner)) | ~F.rlike(line, F.lit(r"[\p{L}\p{N}]"))
 
 
 def is_navigation(line: Column) -> Column:
