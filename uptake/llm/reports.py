@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from uptake.llm import (
     chat,
     exact_duplicates,
+    fingerprints,
     language_model,
     main_text,
     mixing,
@@ -71,6 +72,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint on runs of three words, and the group that its links reach."""
+    groups = fingerprints.group_by_fingerprint(read(spark, folder, "documents"), shingle_words=3)
+    return groups.withColumn("fingerprint", fingerprints.hex_digits(F.col("fingerprint")))
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document in the corpus's token files, read back."""
     path = shared_path(spark, "token-files")
