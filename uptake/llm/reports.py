@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm import (
+    alignment,
     chat,
     exact_duplicates,
     fingerprints,
@@ -86,6 +87,12 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and of a piece tokenizer match in each document."""
+    files = tokenizer_file(), tokenizer_file(name="piece_bpe_32k.model")
+    return alignment.align_tokenizers(read(spark, folder, "documents"), *files)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer_file(), end_id=2, capacity=1024)

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import filterfalse
 
 import numpy as np
 
 #: Pieces remembered by a worker; beyond it, only short ones, which recur most, are kept.
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 SHORT_PIECE = 9
 #: Characters of text that are cut into pieces at a time.
 AT_A_TIME = 500_000
 
-_ENCODERS: dict[str, "Encoder"] = {}
+#: Marks that may follow a word; no tokenizer of this kind joins them to letters before them.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+_ENCODERS: dict[tuple[str, bool], "Encoder"] = {}
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -29,39 +31,63 @@ def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 class Encoder:
     """Encodes texts with a byte-level tokenizer file of the tokenizers library.
 
-    No special tokens are added, and their strings inside a text are ordinary text.
+    No special tokens are added. Their strings inside a text become their ids, as the library has it,
+    or are ordinary text with ``plain``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task's cores belong to Spark
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [] if plain else [token.content for token in added]
         self.known: dict[str, bytes | None] = {}
+        self.ends: dict[str, bytes] = {}
 
     @classmethod
-    def of(cls, path: str) -> "Encoder":
+    def of(cls, path: str, plain: bool = False) -> "Encoder":
         """This worker's encoder for a file."""
-        if path not in _ENCODERS:
-            _ENCODERS[path] = cls(path)
-        return _ENCODERS[path]
+        if (path, plain) not in _ENCODERS:
+            _ENCODERS[path, plain] = cls(path, plain)
+        return _ENCODERS[path, plain]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces, given without the space that goes before them, in one call."""
-        spaced = [piece if piece[:1] == "\n" else " " + piece for piece in pieces]
-        coded = self.tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, dtype="<u4")
-        of_piece = np.array(coded.word_ids, dtype=np.int64)
-        bounds = np.searchsorted(of_piece, np.arange(len(pieces) + 1)).tolist()
-        raw = ids.tobytes()
-        for i, piece in enumerate(pieces):
-            # A piece that is empty or ends in white space was cut inside a run of it: no cut there.
-            cut_well = piece != "" and not piece[-1].isspace()
-            self.known[piece] = raw[4 * bounds[i] : 4 * bounds[i + 1]] if cut_well else None
+    def each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many strings, each encoded on its own in one call, and where each one's begin and end."""
+        coded = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        of_part = np.array(coded.word_ids, dtype=np.int64)
+        return np.array(coded.ids, dtype="<u4"), np.searchsorted(of_part, np.arange(len(parts) + 1))
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces, given without the space that goes before them.
+
+        The tokenizer always cuts between a letter and the marks after it, so a word and its marks are
+        encoded apart, and the same word with other marks costs nothing.
+        """
+        words, ends, cut = set(), set(), []
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if len(word) < len(piece) and word[-1:].isalpha():
+                cut.append((piece, word, piece[len(word) :]))
+                words.add(word)
+                ends.add(piece[len(word) :])
+            elif piece == "" or piece[-1].isspace():
+                self.known[piece] = None  # cut inside a run of white space: no cut there
+            else:
+                words.add(piece)
+        new_words = [word for word in words if word not in self.known]
+        new_ends = [end for end in ends if end not in self.ends]
+        ids, bounds = self.each([word if word[0] == "\n" else " " + word for word in new_words] + new_ends)
+        raw, at = ids.tobytes(), (4 * bounds).tolist()
+        coded = [raw[begin:end] for begin, end in zip(at, at[1:], strict=False)]
+        self.known.update(zip(new_words, coded, strict=False))
+        self.ends.update(zip(new_ends, coded[len(new_words) :], strict=True))
+        for piece, word, end in cut:
+            self.known[piece] = self.known[word] + self.ends[end]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for null or empty."""
@@ -78,13 +104,14 @@ class Encoder:
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         # Lines are cut like words; the space put before a line break only marks the cut.
         cut = [text.replace("\n", " \n").split(" ") for text in texts]
-        missing: set[str] = set()
-        for pieces in cut:
-            missing.update(filterfalse(self.known.__contains__, pieces))
+        missing = set().union(*cut).difference(self.known)
         if missing:
-            self._learn(list(missing))
+            self._learn(missing)
         coded = []
         for text, pieces in zip(texts, cut, strict=True):
+            if any(string in text for string in self.special):
+                coded.append(self._whole(text))
+                continue
             first = pieces[0]
             try:
                 # The first piece has no space before it, so what is known of it doesn't hold.
@@ -94,8 +121,12 @@ class Encoder:
                 coded.append((self._whole(first) if first else b"") + body)
             except TypeError:  # cut inside a run of white space
                 coded.append(self._whole(text))
+        self.trim()
+        return coded
+
+    def trim(self) -> None:
+        """Forget long pieces when there are too many."""
         if len(self.known) > REMEMBERED:
             self.known = {piece: ids for piece, ids in self.known.items() if len(piece) <= SHORT_PIECE}
             if len(self.known) > REMEMBERED // 2:
                 self.known = {}
-        return coded
