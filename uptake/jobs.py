@@ -17,6 +17,7 @@ from uptake.models.store import load_model, model_table as _model_table, save_mo
 from uptake.plans import analysis as A
 from uptake.plans import coded as C
 from uptake.plans import comments as Cm
+from uptake.plans import organizations as O
 from uptake.plans import panel as P
 from uptake.plans import refresh as R
 from uptake.plans import reports as Rep
@@ -338,6 +339,16 @@ def top_organizations(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return Cm.top_organizations(Cm.organization_leaderboard(_corpus(spark, root).comments), k)
 
 
+def resolved_organizations(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per organization, counted once however its name is spelled or abbreviated.
+
+    Writes the table from each spelling to its organization.
+    """
+    named = _corpus(spark, root).named_comments
+    names = _commit(spark, root, "organization_names", O.organization_names(named))
+    return O.resolved_organizations(named, names)
+
+
 def organization_dockets(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
     return Cm.organization_dockets(c.comments, c.panel)

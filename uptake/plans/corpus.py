@@ -119,6 +119,12 @@ class Corpus:
     def comments(self) -> DataFrame:
         return R.latest_comments(R.normalize_comment_hits(self.comment_hits))
 
+    @cached_property
+    def named_comments(self) -> DataFrame:
+        from uptake.plans.organizations import named_comments
+
+        return self._keep(named_comments(self.comments))
+
     # panel and cohorts
     @cached_property
     def panel(self) -> DataFrame:
