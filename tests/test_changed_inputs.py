@@ -1,5 +1,6 @@
 """Jobs see new exports in the same session, and separated outcomes at any number of rows."""
 
+import os
 import shutil
 
 import numpy as np
@@ -12,14 +13,21 @@ from uptake.models.logit import FitError, fit_logit
 from uptake.plans.comments import extract_page_links
 
 
+def copy_tables(source, target):
+    """Copies without the permissions of the originals, which may be read-only."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        shutil.copyfile(f"{source}/{name}", f"{target}/{name}")
+
+
 def test_new_export_in_same_folder_is_read(spark, sf001, scratch):
     folder = f"{scratch}/export"
-    shutil.copytree(sf001, folder)
+    copy_tables(sf001, folder)
     hits = spark.read.parquet(f"{sf001}/comment_hits.parquet")
     part = pq.read_table(f"{sf001}/comment_hits.parquet").slice(0, 300)
     pq.write_table(part, f"{folder}/comment_hits.parquet")
     first = jobs.ingest_comment_hits(spark, folder).count()
-    shutil.copy(f"{sf001}/comment_hits.parquet", f"{folder}/comment_hits.parquet")
+    shutil.copyfile(f"{sf001}/comment_hits.parquet", f"{folder}/comment_hits.parquet")
     second = jobs.ingest_comment_hits(spark, folder)
     assert first <= 300 and second.count() == hits.select("documentId").distinct().count()
 
@@ -28,7 +36,7 @@ def test_exports_of_two_folders_merge_in_one_store(spark, sf001, scratch):
     halves = []
     for name, keep in (("january", lambda t: t.slice(0, t.num_rows // 2)), ("february", lambda t: t.slice(t.num_rows // 2))):
         halves.append(f"{scratch}/{name}")
-        shutil.copytree(sf001, halves[-1])
+        copy_tables(sf001, halves[-1])
         for table in ("comment_hits", "rule_stages", "rule_documents"):
             pq.write_table(keep(pq.read_table(f"{sf001}/{table}.parquet")), f"{halves[-1]}/{table}.parquet")
     spark.conf.set("spark.uptake.store", scratch.rsplit("/", 1)[-1])

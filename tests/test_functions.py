@@ -90,13 +90,6 @@ def test_date_prefix(spark):
     assert [r[0] for r in df.select(X.date_prefix("v")).collect()] == [dt.date(2020, 2, 3), None, None, None]
 
 
-def test_nest_labels_and_percent_text(spark):
-    from uptake.plans.coded import LABEL_PARENTS, OVERALL_LABELS
-
-    rows = [("State",), ("Frontline EJ",), ("Law Firm",), ("NGO",), ("Business",), ("Other Federal Agency",)]
-    df = spark.createDataFrame(rows, "v string")
-    out = [r[0] for r in df.select(X.nest_labels("v", LABEL_PARENTS, OVERALL_LABELS)).collect()]
-    assert out == ["Government, State", "NGO, Frontline EJ", "Business, Law Firm", "NGO (Overall)",
-                   "Business (Overall)", "Other Federal Agency"]
+def test_percent_text(spark):
     shares = spark.createDataFrame([(0.125,), (None,)], "s double")
     assert [r[0] for r in shares.select(X.percent_text("s", 1, "-")).collect()] == ["12%", "-"]

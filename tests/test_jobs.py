@@ -228,3 +228,31 @@ def test_campaign_phrase_comments_on_odd_rows(spark, data_dir):
     got = jobs.campaign_phrase_comments(spark, f"{data_dir}/odd").collect()
     assert all(r.phrase_comments == r.campaign_comments + r.individual_comments for r in got)
     assert all(0.0 <= r.campaign_share <= 1.0 for r in got)
+
+
+def test_drafts_of_agencies_left_out_do_not_count(spark):
+    """A final is direct when its only draft stands under an agency that never used the phrase."""
+    from uptake.plans import panel as P
+
+    def row(docket, stage, agency, final):
+        return (docket, stage, agency, "Obama", 2010, 5, False, final, False, 0)
+
+    schema = ("docket_id string, document_type string, agency string, era string, year int, comments bigint, "
+              "in_draft boolean, in_final boolean, in_comments boolean, mention_comments_recoded bigint")
+    panel = spark.createDataFrame([
+        row("a", "Proposed Rule", "NEVER", True), row("a", "Rule", "USES", True),
+        row("b", "Proposed Rule", "USES", False), row("b", "Rule", "USES", False),
+    ], schema)
+    kept = spark.createDataFrame([("USES",)], "agency string")
+    direct = {r.docket_id: r.direct for r in P.stage_cohorts(panel, kept).where("document_type = 'Rule'").collect()}
+    assert direct == {"a": True, "b": False}
+
+
+def test_success_display_puts_types_below_their_sector(spark):
+    from uptake.plans.coded import success_rates_display
+
+    rates = [("state", "State", 4, 0.25, None, None), ("ngo", "NGO", 9, 0.5, 3, 0.125), ("ej", "Frontline EJ", 2, 0.5, None, None)]
+    df = spark.createDataFrame(rates, "tag string, label string, n bigint, winrate double, n_phrase bigint, winrate_phrase double")
+    assert [tuple(r) for r in success_rates_display(df).collect()] == [
+        ("Government", "State", 4, "25%", None), ("NGO", None, 9, "50%", "12%"), ("NGO", "Frontline EJ", 2, "50%", None),
+    ]

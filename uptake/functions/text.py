@@ -165,18 +165,6 @@ def log_plus_one(c) -> Column:
     return F.log1p(_c(c).cast("double"))
 
 
-def nest_labels(c, children: dict[str, str], parents: tuple[str, ...]) -> Column:
-    """Prefix child categories with their parent and mark parent rows ``(Overall)``.
-
-    ``children`` maps a regex alternation of child labels to the parent label; each rewrite
-    replaces the first match, in order, and keeps the matched child through a back-reference.
-    A label that is exactly a parent gets `` (Overall)`` appended.
-    """
-    rules = [(f"({alternation})", f"{parent}, $1") for alternation, parent in children.items()]
-    rules.append((f"^({'|'.join(parents)})$", "$1 (Overall)"))
-    return recode_chain(c, rules)
-
-
 def percent_text(share, accuracy: float = 1, missing: str | None = None) -> Column:
     """A share (0-1) as percent text rounded half to even, optionally ``missing`` for null."""
     digits = {1: 0, 1.0: 0, 0.1: 1, 0.01: 2}[accuracy]

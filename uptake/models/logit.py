@@ -60,8 +60,10 @@ class LogitFit:
     def rows(self) -> list[tuple]:
         out = []
         for name, b, se in zip(self.terms, self.beta, self.std_errors()):
-            z = b / se if se > 0 else float("nan")
-            out.append((name, float(b), float(se), float(z), float(normal_two_sided(z))))
+            if not (np.isfinite(se) and se > 0):  # a single cluster gives no error
+                out.append((name, float(b), None, None, None))
+                continue
+            out.append((name, float(b), float(se), float(b / se), float(normal_two_sided(b / se))))
         return out
 
     def coefficients(self, spark: SparkSession) -> DataFrame:

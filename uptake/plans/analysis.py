@@ -84,7 +84,7 @@ def fit_subsets(spark: SparkSession, added: DataFrame, agency: str | None = None
     """The log model refitted on commented dockets, one agency, and dockets with over 99 comments.
 
     Era effects are absorbed in each and errors clustered by era; the 'mass' subset also absorbs
-    agency effects. A subset whose fit fails (separation) gives no rows and is logged.
+    agency effects, and its errors are clustered by both. A subset whose fit fails (separation) gives no rows and is logged.
     """
     d = design_matrix(added, "added", keep=["agency", "era", "comments"]).where(F.col("agency").isNotNull())
     d = d.checkpoint(eager=True)
@@ -99,7 +99,7 @@ def fit_subsets(spark: SparkSession, added: DataFrame, agency: str | None = None
     rows = []
     for name, data, slopes, effects in specs:
         try:
-            fit = fit_logit(data, "y", slopes, effects=effects, cluster="era")
+            fit = fit_logit(data, "y", slopes, effects=effects, cluster=effects)
         except (FitError, ValueError, ZeroDivisionError) as err:
             log.warning("subset %s not estimable: %s", name, err)
             continue

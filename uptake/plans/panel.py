@@ -148,11 +148,11 @@ STAGE_COHORT_COLUMNS = (
 def stage_cohorts(panel: DataFrame, profile: DataFrame) -> DataFrame:
     """Kept-agency panel rows minus finals that dropped the phrase, with ``direct`` on finals.
 
-    ``direct`` is true for a final whose docket has no draft row in the panel.
+    ``direct`` is true for a final whose docket has no draft row under a kept agency.
     """
-    drafted = panel.where(F.col("document_type") == DRAFT).select("docket_id").distinct()
-    drafted = drafted.withColumn("__has_draft", F.lit(True))
     rows = kept_agency_rows(panel, profile)
+    drafted = rows.where(F.col("document_type") == DRAFT).select("docket_id").distinct()
+    drafted = drafted.withColumn("__has_draft", F.lit(True))
     rows = rows.where(~((F.col("document_type") == FINAL) & F.col("in_draft") & ~F.col("in_final")))
     rows = rows.join(drafted, "docket_id", "left")
     direct = F.when(F.col("document_type") == FINAL, F.col("__has_draft").isNull())

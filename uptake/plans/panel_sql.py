@@ -102,7 +102,8 @@ profile AS (
 cohorts AS (
   SELECT p.*,
          CASE WHEN p.document_type = 'Rule' THEN NOT EXISTS (
-           SELECT 1 FROM panel q WHERE q.docket_id = p.docket_id AND q.document_type = 'Proposed Rule')
+           SELECT 1 FROM panel q WHERE q.docket_id = p.docket_id AND q.document_type = 'Proposed Rule'
+             AND EXISTS (SELECT 1 FROM profile pr WHERE pr.agency IS NOT DISTINCT FROM q.agency))
          END AS direct
   FROM panel p
   WHERE EXISTS (SELECT 1 FROM profile pr WHERE pr.agency IS NOT DISTINCT FROM p.agency)
