@@ -17,6 +17,7 @@ from uptake.models.store import load_model, model_table as _model_table, save_mo
 from uptake.plans import analysis as A
 from uptake.plans import coded as C
 from uptake.plans import comments as Cm
+from uptake.plans import model_families as M
 from uptake.plans import organizations as O
 from uptake.plans import panel as P
 from uptake.plans import refresh as R
@@ -536,6 +537,29 @@ def fit_logit_subsets(spark: SparkSession, root: str, agency: str | None = None)
     return A.fit_subsets(spark, _corpus(spark, root).added, agency)
 
 
+def fit_logit_added_models(spark: SparkSession, root: str) -> DataFrame:
+    """Logits of the phrase being added, by administration and the agency's own use of it.
+
+    Writes a report on every model: why it has no estimate, or what it dropped.
+    """
+    models, report = M.fit_added_models(spark, _corpus(spark, root).added)
+    return _commit_set(spark, root, "models/added_family", {"models": models, "report": report})["models"]
+
+
+def fit_logit_changed_models(spark: SparkSession, root: str, agency: str | None = None) -> DataFrame:
+    """Logits of the passage changing, within administrations and agencies and on subsets.
+
+    Writes a report on every model: why it has no estimate, or what it dropped.
+    """
+    models, report = M.fit_changed_models(spark, _corpus(spark, root).changed, agency)
+    return _commit_set(spark, root, "models/changed_family", {"models": models, "report": report})["models"]
+
+
+def predict_by_mention_count(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of the phrase being added after none, one, ten and a hundred comments raising it."""
+    return M.predict_by_mention_count(spark, _corpus(spark, root).added)
+
+
 def fit_ols_success(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
     return A.fit_ols_success(spark, c.prepared, c.linked).coefficients(spark)

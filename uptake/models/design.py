@@ -38,3 +38,29 @@ def design_matrix(cohort: DataFrame, outcome: str, keep=()) -> DataFrame:
         (c_k * c_k).alias("sq_c"),
         *era_cols,
     )
+
+
+def model_terms(cohort: DataFrame, outcome: str) -> DataFrame:
+    """All columns that models of a cohort choose from; a term is null where its input is.
+
+    Adds to the terms of :func:`design_matrix` the agency's share of finals with the phrase and the
+    comment flag times the share and times each era.
+    """
+    t = F.col("in_comments").cast("double")
+    log_c = F.log1p(F.col("comments").cast("double"))
+    share = F.col("final_mention_share")
+    eras = {f"era_{ERA_SLUGS[e]}": (F.col("era") == e).cast("double") for e in ERAS[1:]}
+    return cohort.select(
+        F.col(outcome).cast("double").alias("y"),
+        "agency",
+        "era",
+        "comments",
+        t.alias("t"),
+        log_c.alias("log_c"),
+        (t * log_c).alias("t_log_c"),
+        F.log1p(F.col("mention_comments_recoded").cast("double")).alias("log_u"),
+        share.alias("share"),
+        (t * share).alias("t_share"),
+        *(value.alias(name) for name, value in eras.items()),
+        *((t * value).alias(f"t_{name}") for name, value in eras.items()),
+    )

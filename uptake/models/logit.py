@@ -3,8 +3,9 @@
 Each Newton (IRLS) step is one Spark aggregation grouped by the fixed-effect and cluster cells:
 per cell it returns counts, weighted sums and cross-products of the slope columns. The driver
 assembles the information matrix of slopes plus one dummy per effect level from those cell
-sums (so fixed effects cost no extra columns in the data) and solves the small system. Cells
-are bounded by the product of effect level counts, which is checked before fitting.
+sums (so fixed effects cost no extra columns in the data) and solves the small system. Where there
+are more than ``MAX_CELLS`` cells, the largest effect is solved on the executors instead
+(:mod:`uptake.models.profiled`).
 
 Cluster-robust covariance uses each cluster's score summed over its rows, with regressors
 demeaned against the fixed effects (weighted by the IRLS weights); two-way clustering is
@@ -53,6 +54,8 @@ class LogitFit:
     dropped_levels: dict[str, list] = field(default_factory=dict)
     clusters: dict[str, int] = field(default_factory=dict)
     clipped: bool = False
+    #: Values of effects with too many levels for ``effects``: a table of level and ``value``.
+    level_tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def std_errors(self) -> np.ndarray:
         return np.sqrt(np.maximum(np.diag(self.cov), 0.0))
@@ -277,10 +280,14 @@ def fit_logit(
 
     dropped_levels: dict[str, list] = {}
     if effects:
-        grouped = data.groupBy(*effects).agg(F.count(F.lit(1)).alias("n"), F.sum("__y").alias("sy")).limit(MAX_CELLS + 1)
-        counts = grouped.collect()
-        if len(counts) > MAX_CELLS:
-            raise ValueError(f"more than {MAX_CELLS} fixed-effect cells; absorb by demeaning instead")
+        if data.select(*cells).distinct().limit(MAX_CELLS + 1).count() > MAX_CELLS:
+            from uptake.models.profiled import fit_logit_profiled
+
+            sizes = data.agg(*(F.count_distinct(f).alias(f) for f in effects)).first().asDict()
+            largest = max(effects, key=sizes.get)
+            others = [f for f in effects if f != largest]
+            return fit_logit_profiled(df, y, list(slopes), largest, others, clusters or None, max_iter, tol)
+        counts = data.groupBy(*effects).agg(F.count(F.lit(1)).alias("n"), F.sum("__y").alias("sy")).collect()
         kept_cells, dropped_levels = _drop_constant_levels(counts, effects)
         for f in effects:
             if dropped_levels[f]:
