@@ -3,6 +3,7 @@
 import pytest
 
 from uptake import jobs
+from uptake.plans.form_letters import comment_routes
 
 
 @pytest.mark.parametrize(
@@ -21,10 +22,50 @@ def test_changed_rates(spark, sf001, job, keys):
     assert want == {tuple(row) for row in job(spark, sf001).collect()}
 
 
+def test_changed_rate_breakdowns(spark, sf001):
+    cohort = jobs.changed_cohort(spark, sf001).toPandas()
+    cohort["volume"] = [None if c != c else "10 or more comments" if c >= 10 else "Fewer than 10 comments" for c in cohort.comments]
+    want = set()
+    for name, keys in (("era", ["era", "in_comments"]), ("agency", ["agency", "in_comments"]), ("volume", ["volume"])):
+        for key, part in cohort.groupby(keys, dropna=False):
+            level, *split = [None if v != v else v for v in key]
+            yes, n = int(part.changed.sum()), len(part)
+            want.add((name, level, split[0] if split else None, n - yes, yes, round(100 * yes / n)))
+    assert want == {tuple(row) for row in jobs.changed_rate_breakdowns(spark, sf001).collect()}
+
+
 def test_mention_shares_by_era(spark, sf001):
     panel = jobs.build_panel(spark, sf001).toPandas()
+    panel = panel[panel.agency.isin(panel[panel.in_final].agency)]
+    ends = {"Clinton": 2000, "G. W. Bush": 2008, "Obama": 2016, "Trump": 2020, "Biden": 2024}
+    panel["era"] = [next((era for era, end in ends.items() if year <= end), None) for year in panel.year]
     drafts = panel[panel.document_type == "Proposed Rule"]
-    for row in jobs.mention_shares_by_era(spark, sf001).collect():
-        mine = drafts[drafts.era == row.era] if row.era is not None else drafts[drafts.era.isna()]
+    rows = jobs.mention_shares_by_era(spark, sf001).collect()
+    assert {row.era_by_year for row in rows} == set(panel.era)
+    for row in rows:
+        mine = drafts[drafts.era == row.era_by_year]
         assert row.draft_dockets == mine.docket_id.nunique()
-        assert row.draft_mention_dockets == mine[mine.in_draft.fillna(False).astype(bool)].docket_id.nunique()
+        assert row.draft_mention_dockets == mine[mine.in_draft].docket_id.nunique()
+        assert row.dockets == panel[panel.era == row.era_by_year].docket_id.nunique()
+
+
+def test_comment_routes(spark):
+    # Made-up letters: one campaign with small edits, in both tables, and texts of individuals.
+    letter = "we ask the agency to weigh environmental justice for every community near the plant " * 3
+    comments = [("c1", "mail only", letter + "Ann"), ("c2", "mail only", letter + "Bob"), ("c3", "both", letter), ("c4", "both", "too short")]
+    comments += [("c5", "single", "an entirely different text about fish and water and rivers and dams here"), ("c6", "none given", None)]
+    bulk = [(1, "bulk only", "Dear Sir " + letter), (2, "bulk off topic", "please lower the speed limit on all roads in this county right now")]
+    routes = comment_routes(
+        spark.createDataFrame(comments, "id string, docket_id string, comment_text string"),
+        spark.createDataFrame(bulk, "bulk_id long, docket_id string, comment_text string"),
+    )
+    assert {r.docket_id: r.route for r in routes.collect()} == {
+        "mail only": "campaign", "bulk only": "campaign", "both": "individual", "single": "individual", "none given": "individual",
+    }
+
+
+def test_routes_cover_the_cohort(spark, sf001):
+    rows = {r.route: r for r in jobs.cluster_campaign_uptake(spark, sf001).collect()}
+    cohort = jobs.added_cohort(spark, sf001)
+    assert sum(r.added + r.not_added for r in rows.values()) == cohort.count()
+    assert sum(r.added for r in rows.values()) == cohort.where("added").count()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.functions.periods import era_by_year, era_level, term_by_year, term_level
 from uptake.models.logit import FitError
@@ -22,6 +23,7 @@ from uptake.plans import organizations as O
 from uptake.plans import panel as P
 from uptake.plans import refresh as R
 from uptake.plans import reports as Rep
+from uptake.plans import upkeep as U
 from uptake.plans.corpus import Corpus
 from uptake.session import workspace
 from uptake.sources.io import VersionedTable, check_schema, export_csv, table_path
@@ -143,6 +145,21 @@ def build_panel(spark: SparkSession, root: str) -> DataFrame:
     return _corpus(spark, root).panel
 
 
+def panel_changes(spark: SparkSession, root: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Bring the panel up to date with records modified since ``cutoff``, and report what changed.
+
+    The updated panel is written as a new version; the earlier one stays readable.
+    """
+    c = _corpus(spark, root)
+    records = U.Records(c.rule_stages, c.rule_documents, c.document_hits, c.comment_hits)
+    recent = F.coalesce(F.col("lastModifiedDate") >= F.lit(cutoff).cast("timestamp"), F.lit(True))
+    table = VersionedTable(spark, workspace(spark, root, "kept_panel"))
+    earlier = table.read(table.write(U.panel_of(records.where(~recent))))
+    arrived = records.where(recent).dockets().checkpoint(eager=True)
+    later = table.read(table.write(U.updated_panel(earlier, records, arrived)))
+    return U.panel_changes(earlier, later)
+
+
 def agency_profile(spark: SparkSession, root: str) -> DataFrame:
     return _corpus(spark, root).profile
 
@@ -223,6 +240,20 @@ def changed_rates_by_volume(spark: SparkSession, root: str, threshold: int = 10)
     return Rep.changed_response_rates(changed, ["many_mentions"])
 
 
+def changed_rate_breakdowns(spark: SparkSession, root: str) -> DataFrame:
+    """How often finals changed their draft's passage, by administration, agency and comment volume."""
+    return Rep.changed_rate_breakdowns(_corpus(spark, root).changed)
+
+
+def cluster_campaign_uptake(spark: SparkSession, root: str) -> DataFrame:
+    """Added-phrase rates by whether individuals raised the phrase or only form-letter campaigns."""
+    from uptake.plans.form_letters import comment_routes
+
+    c = _corpus(spark, root)
+    rows = c.added.join(comment_routes(c.comments, c.table("bulk_comments")), "docket_id", "left")
+    return Rep.added_response_rates(rows.fillna("none", ["route"]), ["route"])
+
+
 def response_rates_by_era(spark: SparkSession, root: str) -> DataFrame:
     return Rep.added_response_rates(_corpus(spark, root).added, ["era", "in_comments"])
 
@@ -267,8 +298,13 @@ def mention_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mention_shares_by_era(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each era's draft dockets that mention the phrase."""
-    return Rep.mention_shares(_corpus(spark, root).panel, "era")
+    """Share of each administration's draft dockets that mention the phrase.
+
+    Covers agencies that ever used it in a final; administrations go by the year of the row.
+    """
+    c = _corpus(spark, root)
+    rows = P.kept_agency_rows(c.panel, c.profile).withColumn("era_by_year", era_by_year("year"))
+    return Rep.mention_shares(rows, "era_by_year")
 
 
 def agency_era_share_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -230,3 +230,21 @@ def approx_comment_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFra
     return out.select(
         "agency", "rules", F.col("__q")[0].cast("bigint").alias("p50"), F.col("__q")[1].cast("bigint").alias("p90")
     )
+
+
+def changed_rate_breakdowns(changed: DataFrame, threshold: int = 10) -> DataFrame:
+    """How often passages changed, by era, by agency and by comments received, in one table.
+
+    Each breakdown covers the whole cohort; that by volume is not split by comments on the phrase.
+    """
+    many = F.when(F.col("comments") >= threshold, F.lit(f"{threshold} or more comments"))
+    volume = many.when(F.col("comments").isNotNull(), F.lit(f"Fewer than {threshold} comments"))
+    views = [("era", F.col("era"), F.col("in_comments")), ("agency", F.col("agency"), F.col("in_comments"))]
+    views += [("volume", volume, F.lit(None).cast("boolean"))]
+    views = F.array(
+        *(F.struct(F.lit(name).alias("breakdown"), level.alias("level"), split.alias("split")) for name, level, split in views)
+    )
+    rows = changed.select("changed", F.explode(views).alias("view")).select(
+        "changed", "view.breakdown", "view.level", F.col("view.split").alias("in_comments")
+    )
+    return changed_response_rates(rows, ["breakdown", "level", "in_comments"])

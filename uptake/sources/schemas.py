@@ -104,6 +104,8 @@ DOCKET_PAGES = _schema(
     ("page_id", L), ("docket_id", S), ("url", S), ("fetched_at", TS), ("html", S)
 )
 
+BULK_COMMENTS = _schema(("bulk_id", L), ("docket_id", S), ("posted_date", DT), ("comment_text", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "agencies": AGENCIES,
     "rule_stages": RULE_STAGES,
@@ -113,6 +115,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "coded_comments": CODED_COMMENTS,
     "coalitions_coded": COALITIONS_CODED,
     "docket_pages": DOCKET_PAGES,
+    "bulk_comments": BULK_COMMENTS,
 }
 
 RAW_EXPORTS = ("rule_documents", "document_hits", "comment_hits")
