@@ -21,6 +21,7 @@ from uptake.plans import comments as Cm
 from uptake.plans import model_families as M
 from uptake.plans import organizations as O
 from uptake.plans import panel as P
+from uptake.plans import phrases as Ph
 from uptake.plans import refresh as R
 from uptake.plans import reports as Rep
 from uptake.plans import upkeep as U
@@ -240,6 +241,14 @@ def changed_rates_by_volume(spark: SparkSession, root: str, threshold: int = 10)
     return Rep.changed_response_rates(changed, ["many_mentions"])
 
 
+def phrase_response_rates(
+    spark: SparkSession, root: str, phrases: tuple[str, ...] = (Cm.DEFAULT_PHRASE, "cumulative", "tribal")
+) -> DataFrame:
+    """For each phrase, how often finals added it, with and without comments on it; one pass for all."""
+    c = _corpus(spark, root)
+    return Ph.phrase_response_rates(c.stages, c.document_hits, c.comment_hits, phrases)
+
+
 def changed_rate_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     """How often finals changed their draft's passage, by administration, agency and comment volume."""
     return Rep.changed_rate_breakdowns(_corpus(spark, root).changed)
