@@ -113,12 +113,13 @@ def group_exact_duplicates(documents: DataFrame, capacity: int = BUCKET_ENTRIES)
 
 def drop_exact_duplicates(documents: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """``documents`` without copies: one row of each group of equal texts stays, unchanged."""
-    groups = group_exact_duplicates(documents, capacity)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    # Joins never match nulls, so a null doc_id gets a key of its own.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    groups = group_exact_duplicates(documents, capacity).select(key, "hash", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    copies = groups.where(~F.col("kept")).select("key", "hash")
     # Rows that repeat both doc_id and text can't be told apart by these, so one is picked.
-    repeated = groups.where("doc_id <=> keep_id").groupBy("doc_id", "hash").count().where("count > 1")
-    ids = [F.col("row.doc_id").alias("doc_id"), text_hash(F.col("row.text")).alias("hash")]
-    rows = documents.select(F.struct("*").alias("row")).select("row", *ids)
-    single = rows.join(copies.select("doc_id", "hash").union(repeated.select("doc_id", "hash")), ["doc_id", "hash"], "left_anti")
-    picked = rows.join(repeated, ["doc_id", "hash"], "left_semi").groupBy("doc_id", "hash").agg(F.first("row").alias("row"))
+    repeated = groups.where("kept").groupBy("key", "hash").count().where("count > 1").select("key", "hash")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_hash(F.col("text")).alias("hash")).select("row", key, "hash")
+    single = rows.join(copies.union(repeated), ["key", "hash"], "left_anti")
+    picked = rows.join(repeated, ["key", "hash"], "left_semi").groupBy("key", "hash").agg(F.first("row").alias("row"))
     return single.select("row.*").unionByName(picked.select("row.*"))

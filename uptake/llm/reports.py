@@ -53,11 +53,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE}]+")), F.lit(0))
     sized = read(spark, folder, "documents").select("doc_id", "source", words.alias("words"))
     mix = mixing.mix_documents(sized, F.col("row.words"))
-    # A document has a row for each time it enters the mix, all with the same start.
+    # A document has a row for each time it enters the mix, all with the same start. Those without
+    # words share their start with others, and have one row each.
+    alone = F.when(F.col("size") == 0, F.monotonically_increasing_id())
     return (
-        mix.groupBy(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "start")
+        mix.withColumn("alone", alone)
+        .groupBy(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "start", "alone")
         .agg(F.sum("words").alias("taken"))
-        .drop("start")
+        .drop("start", "alone")
     )
 
 
