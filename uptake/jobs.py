@@ -25,6 +25,7 @@ from uptake.plans import phrases as Ph
 from uptake.plans import refresh as R
 from uptake.plans import reports as Rep
 from uptake.plans import upkeep as U
+from uptake.plans import wording as W
 from uptake.plans.corpus import Corpus
 from uptake.session import workspace
 from uptake.sources.io import VersionedTable, check_schema, export_csv, table_path
@@ -377,6 +378,35 @@ def phrase_comments(spark: SparkSession, root: str, phrase: str = Cm.DEFAULT_PHR
     return Cm.phrase_comments(_corpus(spark, root).comments, phrase)
 
 
+def phrase_context_words(spark: SparkSession, root: str, phrase: str = W.PHRASE) -> DataFrame:
+    """Words that commenters and agencies use around the phrase, in each administration."""
+    c = _corpus(spark, root)
+    return W.phrase_context_words(W.phrase_texts(c.comments, c.document_hits, phrase), phrase)
+
+
+def claim_types(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of claim tied to the phrase: whether finals take them up, and success of those who make them.
+
+    Writes each claim's share of comments, drafts and finals by administration.
+    """
+    c = _corpus(spark, root)
+    made = W.claims_made(W.phrase_texts(c.comments, c.document_hits)).checkpoint(eager=True)
+    tables = {"claims": W.claim_types(made, c.document_hits, c.prepared), "shares": W.claim_shares(made)}
+    return _commit_set(spark, root, "claims", tables)["claims"]
+
+
+def adopted_comment_wording(spark: SparkSession, root: str, length: int = W.SEQUENCE_WORDS) -> DataFrame:
+    """Comments whose wording turns up in their docket's final although the draft lacked it."""
+    c = _corpus(spark, root)
+    return W.adopted_comment_wording(c.comments, c.document_hits, c.panel, length)
+
+
+def stock_wording(spark: SparkSession, root: str, length: int = W.SEQUENCE_WORDS) -> DataFrame:
+    """How much of each final's passage on the phrase other dockets use too."""
+    c = _corpus(spark, root)
+    return W.stock_wording(c.document_hits, c.mentions, length)
+
+
 def organization_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return Cm.organization_leaderboard(_corpus(spark, root).comments)
 
@@ -507,6 +537,29 @@ def correlation_success_change(spark: SparkSession, root: str) -> DataFrame:
     return A.correlation_success_change(spark, _corpus(spark, root).linked)
 
 
+def validate_text_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whole validation job: does hand-coded success agree with the phrase being added or changed?
+
+    Writes the linked comments, fits of success on each outcome and success rates by organization
+    type, and exports the comments' excerpts as CSV.
+    """
+    c = _corpus(spark, root)
+    outcomes = C.phrase_outcomes(c.prepared, c.linked).checkpoint(eager=True)
+    tables = {
+        "linked_comments": outcomes,
+        "outcomes": C.validate_text_outcomes(outcomes),
+        "success_rates_by_tag": C.success_rates_by_tag(c.prepared),
+    }
+    for outcome in ("added", "changed"):
+        try:
+            tables[f"success_on_{outcome}"] = A.fit_ols_success(spark, c.prepared, c.linked, outcome).coefficients(spark)
+        except FitError as err:
+            log.warning("success on %s has no estimate: %s", outcome, err)
+    excerpts = c.comments.select(F.col("id").alias("document_id"), Cm.clean_snippet("highlighted_content").alias("excerpt"))
+    export_csv(spark, excerpts.join(outcomes, "document_id", "left_semi"), workspace(spark, root, "linked_excerpts"))
+    return _commit_set(spark, root, "validation", tables)["outcomes"]
+
+
 # models --------------------------------------------------------------------------------------
 
 FIT_STATISTICS = (
@@ -600,6 +653,18 @@ def fit_logit_changed_models(spark: SparkSession, root: str, agency: str | None
     return _commit_set(spark, root, "models/changed_family", {"models": models, "report": report})["models"]
 
 
+def fit_logit_prior_use(spark: SparkSession, root: str) -> DataFrame:
+    """Logits of the phrase being added on the organizations raising it and the agency's earlier drafts.
+
+    Writes a report on every model: why it has no estimate, or what it dropped.
+    """
+    c = _corpus(spark, root)
+    named = c.named_comments
+    organizations = O.organizations_by_docket(named, O.organization_names(named))
+    models, report = M.fit_prior_use(spark, c.added, c.panel, organizations)
+    return _commit_set(spark, root, "models/prior_use", {"models": models, "report": report})["models"]
+
+
 def predict_by_mention_count(spark: SparkSession, root: str) -> DataFrame:
     """Probability of the phrase being added after none, one, ten and a hundred comments raising it."""
     return M.predict_by_mention_count(spark, _corpus(spark, root).added)
@@ -616,6 +681,12 @@ def fit_ols_within_organization(spark: SparkSession, root: str) -> DataFrame:
     return _record_fit(spark, root, "fit_ols_within_organization", fit).coefficients(spark)
 
 
+def predict_lobbying_success(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted success of the commonest business and other organization, by adoption of the phrase."""
+    c = _corpus(spark, root)
+    return A.predict_lobbying_success(spark, c.prepared, c.adopting)
+
+
 def fit_ols_coalitions(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
     return A.fit_ols_coalitions(spark, c.coalitions_coded, c.coded_comments, c.adopting).coefficients(spark)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.periods import ERA_SLUGS, ERAS
@@ -40,11 +42,11 @@ def design_matrix(cohort: DataFrame, outcome: str, keep=()) -> DataFrame:
     )
 
 
-def model_terms(cohort: DataFrame, outcome: str) -> DataFrame:
+def model_terms(cohort: DataFrame, outcome: str, more: Mapping[str, Column] | None = None) -> DataFrame:
     """All columns that models of a cohort choose from; a term is null where its input is.
 
     Adds to the terms of :func:`design_matrix` the agency's share of finals with the phrase and the
-    comment flag times the share and times each era.
+    comment flag times the share and times each era, and ``more`` terms by name.
     """
     t = F.col("in_comments").cast("double")
     log_c = F.log1p(F.col("comments").cast("double"))
@@ -63,4 +65,5 @@ def model_terms(cohort: DataFrame, outcome: str) -> DataFrame:
         (t * share).alias("t_share"),
         *(value.alias(name) for name, value in eras.items()),
         *((t * value).alias(f"t_{name}") for name, value in eras.items()),
+        *(value.alias(name) for name, value in (more or {}).items()),
     )

@@ -34,6 +34,7 @@ class OlsFit:
     rss: float
     dropped_terms: list[str] = field(default_factory=list)
     clusters: int | None = None
+    effects: "AbsorbedEffects | None" = None
 
     def rows(self) -> list[tuple]:
         out = []
@@ -47,6 +48,43 @@ class OlsFit:
         return spark.createDataFrame(self.rows(), COEF_SCHEMA)
 
 
+@dataclass
+class AbsorbedEffects:
+    """What a prediction needs of the effects that a fit absorbed.
+
+    ``means`` has a row per level of the largest effect: its number of rows, its means of the outcome
+    and slopes, and how often each level of the other effects occurs. It stays a table.
+    """
+
+    means: DataFrame
+    absorb: str
+    y: str
+    slopes: list[str]
+    places: dict[str, dict]  # effect -> level -> place among the other effects' coefficients
+    coefficients: np.ndarray
+    slope_coefficients: np.ndarray  # 0 where dropped
+    gram: np.ndarray  # of the other effects' dummies, less their means within the largest effect
+
+    def sum_for(self, absorbed, levels: dict[str, object]) -> float | None:
+        """The sum of the effects for one level of each, or None where the fit's rows don't determine it."""
+        row = self.means.where(F.col(self.absorb) == F.lit(absorbed)).first()
+        if row is None or any(level not in self.places[effect] for effect, level in levels.items()):
+            return None
+        share = np.zeros(len(self.coefficients))
+        for entry in row["__shares"] or ():
+            at = {str(level): place for level, place in self.places[entry["__f"]].items()}
+            share[at[entry["__lv"]]] += entry["__c"] / row["__n"]
+        moved = -share
+        for effect, level in levels.items():
+            moved[self.places[effect][level]] += 1.0
+        # A difference from the group's mean is determined if it lies in the span of those seen.
+        unseen = moved - self.gram @ (np.linalg.pinv(self.gram, rcond=1e-10, hermitian=True) @ moved)
+        if np.abs(unseen).max(initial=0.0) > 1e-6:
+            return None
+        slopes = sum(b * row[f"__m_{c}"] for b, c in zip(self.slope_coefficients, self.slopes))
+        return float(row[f"__m_{self.y}"] - slopes + moved @ self.coefficients)
+
+
 def _gram(df: DataFrame, y: str, x: list[str]):
     k = len(x)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(y) * F.col(y)).alias("yy")]
@@ -105,7 +143,7 @@ def fit_ols(
     if cluster is None:
         rss = float(res.agg(F.sum(F.col("__e") * F.col("__e"))).first()[0] or 0.0)
         df_resid = n - K - absorbed_df
-        cov = inv * (rss / df_resid)
+        cov = inv * (rss / df_resid if df_resid > 0 else float("nan"))
         G = None
     else:
         scores = res.groupBy(cluster).agg(
@@ -188,6 +226,7 @@ def fit_ols_absorbed(
         means = means.join(shares, absorb, "left")
     else:
         means = means.withColumn("__shares", F.lit(None).cast("array<struct<__f:string,__lv:string,__c:bigint>>"))
+    means = means.checkpoint(eager=True)
     rows = data.join(means, absorb, "inner").checkpoint(eager=True)
     str_index = {f: {str(lv): i for lv, i in index[f].items()} for f in dummy_effects}
 
@@ -291,4 +330,5 @@ def fit_ols_absorbed(
         rss=float(outer["rss"] or 0.0),
         dropped_terms=[names[j] for j in range(k) if n_d + j not in kept_s],
         clusters=G,
+        effects=AbsorbedEffects(means, absorb, y, list(slopes), index, theta[:n_d], theta[n_d:], G_all[:n_d, :n_d]),
     )

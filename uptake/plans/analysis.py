@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,25 +125,25 @@ def _dummies(df: DataFrame, column: str, levels: list, prefix: str) -> tuple[Dat
     return df, cols, names
 
 
-def ols_success_rows(prepared: DataFrame, linked: DataFrame) -> DataFrame:
-    rows = linked.select("seq", "in_draft", "added").join(prepared, "seq", "inner")
-    rows = rows.where(~F.col("in_draft"))
-    return rows.dropna(subset=["success", "added", "era", "coalition_size", "position"])
+def ols_success_rows(prepared: DataFrame, linked: DataFrame, outcome: str = "added") -> DataFrame:
+    rows = linked.select("seq", "in_draft", outcome).join(prepared, "seq", "inner")
+    rows = rows.where(F.col("in_draft") == (outcome == "changed"))
+    return rows.dropna(subset=["success", outcome, "era", "coalition_size", "position"])
 
 
-def fit_ols_success(spark: SparkSession, prepared: DataFrame, linked: DataFrame) -> OlsFit:
-    """Success on added, era dummies, coalition size and position dummies (plain OLS)."""
-    rows = ols_success_rows(prepared, linked).withColumn("__added", F.col("added").cast("double"))
+def fit_ols_success(spark: SparkSession, prepared: DataFrame, linked: DataFrame, outcome: str = "added") -> OlsFit:
+    """Success on a text outcome (added or changed), era dummies, coalition size and position dummies."""
+    rows = ols_success_rows(prepared, linked, outcome).withColumn("__outcome", F.col(outcome).cast("double"))
     rows = rows.withColumn("__size", F.col("coalition_size").cast("double"))
     present = set(_levels(rows, "era"))
     eras = [e for e in ERAS if e in present]
     positions = sorted(_levels(rows, "position"))
     rows, era_cols, era_names = _dummies(rows, "era", eras[1:], "era")
     rows, pos_cols, pos_names = _dummies(rows, "position", positions[1:], "position")
-    terms = ["__added", *era_cols, "__size", *pos_cols]
-    names = ["added", *era_names, "coalition_size", *pos_names]
+    terms = ["__outcome", *era_cols, "__size", *pos_cols]
+    names = [outcome, *era_names, "coalition_size", *pos_names]
     fit = fit_ols(spark, rows, "success", terms, names)
-    _report("ols success", fit)
+    _report(f"ols success, {outcome}", fit)
     return fit
 
 
@@ -183,6 +184,48 @@ def fit_ols_within_organization(spark: SparkSession, prepared: DataFrame, adopti
     return fit
 
 
+LOBBYING_SCHEMA = (
+    "business boolean, framed boolean, organization string, predicted double, std_error double, ci_low double, ci_high double"
+)
+
+
+def _most_frequent(rows: DataFrame, column: str):
+    """The value on most rows; of equally frequent ones, the first by code point."""
+    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.min(F.struct(-F.col("n"), F.col(column).alias("value")))["value"]).first()[0]
+
+
+def predict_lobbying_success(
+    spark: SparkSession, prepared: DataFrame, adopting: DataFrame, campaign: bool = False, era: str = "Obama"
+) -> DataFrame:
+    """Predicted success of the commonest business and other organization, by adoption of the phrase.
+
+    Each is predicted at its own most frequent position and agency. Errors are those of the slopes.
+    Where the fit's rows don't determine a prediction, it is null.
+    """
+    fit = fit_ols_within_organization(spark, prepared, adopting)
+    model_rows = within_organization_rows(prepared, adopting)
+    out = []
+    for business in (True, False):
+        rows = model_rows.where(F.col("business") == business)
+        organization = _most_frequent(rows, "organization")
+        if organization is None:
+            continue
+        own = rows.where(F.col("organization") == organization)
+        position, agency = _most_frequent(own, "position"), _most_frequent(own, "agency")
+        effects = fit.effects.sum_for(organization, {"agency": agency, "era": era})
+        for framed in (False, True):
+            values = {"campaign_": campaign, "framed": framed, "business": business, "framed:business": framed and business}
+            x = np.array([float(values.get(term, term == f"position{position}")) for term in fit.terms])
+            error = float(np.sqrt(max(x @ fit.cov @ x, 0.0)))
+            numbers = (None,) * 4
+            if effects is not None:
+                predicted = float(x @ fit.beta + effects)
+                numbers = (predicted, error, predicted - 1.96 * error, predicted + 1.96 * error)
+            out.append((business, framed, organization, *numbers))
+    return spark.createDataFrame(out, LOBBYING_SCHEMA)
+
+
 def fit_ols_coalitions(spark: SparkSession, coalitions: DataFrame, coded: DataFrame, adopting: DataFrame) -> OlsFit:
     """Coalition success on adoption by the docket, coalition type and coalition size."""
     from uptake.operators.relational import flag_membership

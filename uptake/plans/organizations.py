@@ -124,3 +124,8 @@ def resolved_organizations(named: DataFrame, names: DataFrame) -> DataFrame:
             F.sum("total_comments").alias("total_comments"),
         )
     )
+
+
+def organizations_by_docket(named: DataFrame, names: DataFrame) -> DataFrame:
+    """How many ``organizations`` commented on each docket, over all spellings of their names."""
+    return named.join(names, "name").groupBy("docket_id").agg(F.count_distinct("organization").alias("organizations"))
