@@ -374,3 +374,13 @@ def test_exact_duplicates_match_brute_force(documents, empty, capacity):
 def test_overfull_buckets_are_split():
     assert exact_duplicates.split_buckets({0: 1, 3: 1}, 3, 2) == [0] * 8
     assert exact_duplicates.split_buckets({0: 3, 1: 3, 6: 1}, 3, 3) == [0, 1, 2, 2, 4, 4, 4, 4]
+
+
+def test_furniture_of_pages_without_an_article_is_left_out():
+    text = "".join(f"<p>{'Some plain words of the story. ' * 6}</p>" for _ in range(5))
+    around = '<div id="header">Name</div><div class="widget x">Posts</div><div class="col-right">Rain</div>{}<div class="copyright">Paper</div>'
+    # Builders of pages put "widget" into the names of what holds the text, too.
+    page = around.format(f'<div class="page-widget"><h1>Title</h1>{text}</div>')
+    assert main_text.extract_text(page) == " ".join(f"Title {re.sub('<[^>]*>', ' ', text)}".split())
+    inside = f'<article><div class="header"><h1>Title</h1></div>{text}</article>'
+    assert main_text.extract_text(inside).startswith("Title Some plain words")

@@ -50,6 +50,11 @@ _FURNITURE_NAME = re.compile(
     r"sharing|social|newsletter|subscribe|signup|login|related|recommended)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of furniture only on their own: parts of longer names, they also stand on text.
+FURNITURE_CLASSES = {
+    "widget", "widgets", "widget-area", "copyright", "colophon", "topbar", "toolbar", "col-left", "col-right",
+    "left-col", "right-col", "left-column", "right-column",
+}
 #: What readers write is often longer than the text it is about.
 _DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|replies)(?:$|[\s_-])", re.IGNORECASE)
 
@@ -69,19 +74,27 @@ class _Element:
         self.discussion = False
 
 
+def _is_page_header(within: _Element) -> bool:
+    """Whether a header there is the page's: that of an article holds its title."""
+    while within.parent is not None and within.name not in ("article", "main"):
+        within = within.parent
+    return within.parent is None
+
+
 def _is_furniture(name: str, attributes: str, within: _Element) -> bool:
     if name in FURNITURE:
         return True
-    if name == "header":  # an article's own header holds its title
-        while within.parent is not None and within.name not in ("article", "main"):
-            within = within.parent
-        return within.parent is None
+    if name == "header":
+        return _is_page_header(within)
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = value.strip("\"'")
-        if key.lower() == "role" and value.lower() in FURNITURE_ROLES:
-            return True
-        if key.lower() != "role" and name not in ("html", "body", "article", "main") and _FURNITURE_NAME.search(value):
-            return True
+        if key.lower() == "role":
+            if value.lower() in FURNITURE_ROLES:
+                return True
+        elif name not in ("html", "body", "article", "main"):
+            names = set(value.lower().split())
+            if _FURNITURE_NAME.search(value) or names & FURNITURE_CLASSES or ("header" in names and _is_page_header(within)):
+                return True
     return False
 
 
