@@ -1,7 +1,8 @@
 """Running count of distinct comments per docket and posting day, read as a stream.
 
-The comment export folder is read with ``readStream`` (declared schema, a bounded number of files
-per micro-batch). Comments are deduplicated by id in the state store, so a comment seen twice,
+The comment export folder is read with ``readStream`` (declared schema, files of a bounded total size
+per micro-batch: each batch rewrites the result and commits all state, so many small files share
+one). Comments are deduplicated by id in the state store, so a comment seen twice,
 in one batch or in two, counts once; there is no watermark because late comments must still be
 counted. Each micro-batch writes the complete aggregate as a new committed version of the
 result table through ``foreachBatch``; progress and state live in the checkpoint folder, so a
@@ -24,6 +25,10 @@ from uptake.sources.io import VersionedTable
 from uptake.sources.schemas import COMMENT_HITS
 
 
+#: Most bytes of files in a micro-batch; a larger file makes a batch of its own.
+BATCH_BYTES = 2 * 1024**3
+
+
 def arrivals(stream: DataFrame) -> DataFrame:
     """Streaming plan: distinct comment ids counted per (docket_id, posted_date)."""
     rows = stream.select("documentId", "postedDate").dropDuplicates(["documentId"])
@@ -36,14 +41,14 @@ def arrivals(stream: DataFrame) -> DataFrame:
 
 
 def run_comment_arrivals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Process every file now in ``source`` as a stream and return the result table.
 
     ``source`` is a folder of comment-hit Parquet files, or one such file; ``output`` the versioned result
     table; ``checkpoint`` the query's progress and state folder.
     """
-    reader = spark.readStream.schema(COMMENT_HITS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(COMMENT_HITS).option("maxBytesPerTrigger", batch_bytes)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
