@@ -120,6 +120,15 @@ def test_pieces_encode_as_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole
 
 
+@needs_tokenizer
+def test_words_are_encoded_once():
+    encoder = Encoder(tokenizer_file())
+    texts = ["Some words, and blank lines.\n\n  Some words again, 12.\n", None, "Some words"]
+    once = list(encoder.encode(texts))
+    encoder.tokenizer = None  # all pieces are known now
+    assert list(encoder.encode(texts[::-1])) == once[::-1]
+
+
 @needs_tokenizer
 def test_token_files_and_packing_hold_every_id(spark, documents, empty):
     encoder = Encoder.of(tokenizer_file())

@@ -28,8 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.tables import written
-from uptake.llm.tokens import AT_A_TIME, Encoder
+from uptake.llm.tokens import Encoder
 
+#: Characters of text that are aligned at a time.
+AT_A_TIME = 500_000
 #: Records of a run: what a task sorts at a time.
 RUN_RECORDS = 1 << 21
 #: Distinct stretches of text whose alignment a worker remembers, and their tokens.
@@ -123,12 +125,8 @@ class Aligner:
         """Align words, given without the space before them, or whole texts."""
         if not parts:
             return
-        if whole:
-            coded = [self.a._whole(" " + text) for text in parts]
-        else:
-            self.a._learn(set(parts).difference(self.a.known))
-            coded = [self.a.known[part] for part in parts]
         plain = [part if part[:1] == "\n" and not whole else " " + part for part in parts]
+        coded = list(self.a.encode(plain))
         sizes = np.array([len(text.encode()) for text in plain])
         a, a_counts = np.frombuffer(b"".join(coded), dtype="<u4").astype(np.int64), np.array([len(c) // 4 for c in coded])
         pieces = self.b.encode(parts, num_threads=1)
@@ -189,7 +187,6 @@ class Aligner:
         """For each text its figures and the hash of its groups; for all, the links: text, pair, times."""
         if len(self.place) > REMEMBERED or self.links.n > REMEMBERED_TOKENS:
             self.forget()
-            self.a.trim()
         cut = [text.replace("\n", " \n").split(" ") for text in texts]
         new = list(set().union(*cut).difference(self.place))
         odd = {part for part in new if part == "" or part[-1].isspace()}

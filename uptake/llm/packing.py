@@ -77,8 +77,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            texts = (text.as_py() for text in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 ids += end
                 n = len(ids) // 4
                 start, stop = 0, (n - 1) % capacity + 1

@@ -132,8 +132,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in PAGES.split(", ")])
 
         for batch in batches:
-            texts = (text.as_py() for text in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 doc_ids.append(doc_id)
                 coded.append(ids + end)
                 held += len(ids) // 4 + 1

@@ -1,24 +1,34 @@
 """Token ids of whole texts, with one call to the tokenizer per distinct word instead of per word.
 
-A byte-level tokenizer never merges across the start of a run of white space, so a text can be cut
-there and its pieces encoded apart. Pieces repeat, so their ids are remembered.
+A byte-level tokenizer never merges across the start of a run of white space, nor from a letter or
+digit to the marks after it, so a text can be cut there and its pieces encoded apart. Pieces repeat,
+so their ids are remembered. Texts are cut and put together as whole Arrow columns.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces remembered by a worker; beyond it, only short ones, which recur most, are kept.
 REMEMBERED = 1_200_000
-SHORT_PIECE = 9
-#: Characters of text that are cut into pieces at a time.
-AT_A_TIME = 500_000
-
-#: Marks that may follow a word; no tokenizer of this kind joins them to letters before them.
-MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+SHORT_PIECE = 10
+#: Bytes of text that are cut into pieces at a time.
+AT_A_TIME = 4_000_000
+
+WHITE = b" \t\n\x0b\x0c\r"
+#: White space of other kinds makes one run with the plain one after it, which must not be cut.
+JOINED_WHITE = "[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t\n\x0b\x0c\r]"
+#: For each byte, bits of the cuts that may follow it and of those that may precede it:
+#: 1 from anything else to white space, 2 from a letter or digit to a mark.
+CUT_AFTER = bytes((b not in WHITE) | (chr(b) in string.ascii_letters + string.digits) << 1 for b in range(256))
+CUT_BEFORE = bytes((b in WHITE) | (chr(b) in string.punctuation) << 1 for b in range(256))
 
 _ENCODERS: dict[tuple[str, bool], "Encoder"] = {}
 
@@ -42,9 +52,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = [] if plain else [token.content for token in added]
-        self.known: dict[str, bytes | None] = {}
-        self.ends: dict[str, bytes] = {}
+        special = [] if plain else [re.escape(token.content) for token in added]
+        self.uncut = "|".join([JOINED_WHITE, *special])
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str, plain: bool = False) -> "Encoder":
@@ -56,77 +66,63 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of many strings, each encoded on its own in one call, and where each one's begin and end."""
-        coded = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        of_part = np.array(coded.word_ids, dtype=np.int64)
-        return np.array(coded.ids, dtype="<u4"), np.searchsorted(of_part, np.arange(len(parts) + 1))
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces, given without the space that goes before them.
-
-        The tokenizer always cuts between a letter and the marks after it, so a word and its marks are
-        encoded apart, and the same word with other marks costs nothing.
-        """
-        words, ends, cut = set(), set(), []
-        for piece in pieces:
-            word = piece.rstrip(MARKS)
-            if len(word) < len(piece) and word[-1:].isalpha():
-                cut.append((piece, word, piece[len(word) :]))
-                words.add(word)
-                ends.add(piece[len(word) :])
-            elif piece == "" or piece[-1].isspace():
-                self.known[piece] = None  # cut inside a run of white space: no cut there
-            else:
-                words.add(piece)
-        new_words = [word for word in words if word not in self.known]
-        new_ends = [end for end in ends if end not in self.ends]
-        ids, bounds = self.each([word if word[0] == "\n" else " " + word for word in new_words] + new_ends)
-        raw, at = ids.tobytes(), (4 * bounds).tolist()
-        coded = [raw[begin:end] for begin, end in zip(at, at[1:], strict=False)]
-        self.known.update(zip(new_words, coded, strict=False))
-        self.ends.update(zip(new_ends, coded[len(new_words) :], strict=True))
-        for piece, word, end in cut:
-            self.known[piece] = self.known[word] + self.ends[end]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; none for null or empty."""
-        group: list[str] = []
-        chars = 0
-        for text in texts:
-            group.append(text or "")
-            chars += len(group[-1])
-            if chars >= AT_A_TIME:
-                yield from self._encode_group(group)
-                group, chars = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
-        # Lines are cut like words; the space put before a line break only marks the cut.
-        cut = [text.replace("\n", " \n").split(" ") for text in texts]
-        missing = set().union(*cut).difference(self.known)
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces, each encoded on its own; those not known yet in one call."""
+        found = [*map(self.known.get, pieces)]
+        missing = [k for k, ids in enumerate(found) if ids is None]
         if missing:
-            self._learn(missing)
-        coded = []
-        for text, pieces in zip(texts, cut, strict=True):
-            if any(string in text for string in self.special):
-                coded.append(self._whole(text))
-                continue
-            first = pieces[0]
-            try:
-                # The first piece has no space before it, so what is known of it doesn't hold.
-                body = b"".join(map(self.known.__getitem__, pieces[1:]))
-                if first[-1:].isspace() and len(pieces) > 1:
-                    raise TypeError
-                coded.append((self._whole(first) if first else b"") + body)
-            except TypeError:  # cut inside a run of white space
-                coded.append(self._whole(text))
-        self.trim()
+            new = [pieces[k] for k in missing]
+            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            of_piece = np.array(coded.word_ids, dtype=np.int64)
+            raw = np.array(coded.ids, dtype="<u4").tobytes()
+            at = (4 * np.searchsorted(of_piece, np.arange(len(new) + 1))).tolist()
+            for k, piece, begin, end in zip(missing, new, at, at[1:], strict=False):
+                found[k] = self.known[piece] = raw[begin:end]
+        return found
+
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; none for null or empty."""
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        column = pc.fill_null(column.cast(pa.large_string()), "")
+        bounds = _bounds(column)
+        begin = 0
+        while begin < len(column):
+            end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + AT_A_TIME, side="right")) - 1)
+            yield from self._encode_group(column[begin:end])
+            begin = end
+
+    def _encode_group(self, texts: pa.Array) -> list[bytes]:
+        bounds = _bounds(texts)
+        data = texts.buffers()[2].slice(bounds[0], bounds[-1] - bounds[0])
+        bounds = bounds - bounds[0]
+        chars = data.to_pybytes()
+        after, before = (np.frombuffer(chars.translate(table), dtype=np.uint8) for table in (CUT_AFTER, CUT_BEFORE))
+        cut = np.zeros(len(chars) + 1, dtype=bool)
+        cut[1:-1] = after[:-1] & before[1:]
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(pieces.indices)
+        raw = ids.buffers()[2].to_pybytes()
+        at = _bounds(ids)[np.searchsorted(cuts, bounds)].tolist()
+        coded = [raw[begin:end] for begin, end in zip(at, at[1:], strict=False)]
+        for k in np.flatnonzero(pc.match_substring_regex(texts, self.uncut)).tolist():
+            coded[k] = self._whole(texts[k].as_py())
+        self._trim()
         return coded
 
-    def trim(self) -> None:
+    def _trim(self) -> None:
         """Forget long pieces when there are too many."""
         if len(self.known) > REMEMBERED:
             self.known = {piece: ids for piece, ids in self.known.items() if len(piece) <= SHORT_PIECE}
             if len(self.known) > REMEMBERED // 2:
                 self.known = {}
+
+
+def _bounds(column: pa.Array) -> np.ndarray:
+    """Where each value of a large string or binary column begins in its data, and where the last ends."""
+    if not len(column):
+        return np.zeros(1, dtype=np.int64)
+    return np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
