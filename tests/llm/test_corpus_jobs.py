@@ -5,9 +5,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from uptake.llm import (
     packing,
     quality,
     token_files,
+    tokens,
     toxicity,
 )
 from uptake.llm.tables import shared_path
@@ -129,6 +132,30 @@ def test_words_are_encoded_once():
     assert list(encoder.encode(texts[::-1])) == once[::-1]
 
 
+@needs_tokenizer
+def test_remembered_pieces_take_little_memory():
+    encoder = Encoder(tokenizer_file())
+    texts = [" ".join(f"w{k * 7919:x}" for k in range(begin, begin + 1000)) for begin in range(0, 40_000, 1000)]
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in encoder.encode(texts):
+        pass
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 80 * 40_000
+
+
+@needs_tokenizer
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "AT_A_TIME", 200)
+    monkeypatch.setattr(tokens, "PIECES_AT_A_TIME", 3)
+    encoder = Encoder(tokenizer_file(), remembered=500)
+    texts = [*made_up_texts(), *made_up_texts()]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        whole = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == whole
+
+
 @needs_tokenizer
 def test_token_files_and_packing_hold_every_id(spark, documents, empty):
     encoder = Encoder.of(tokenizer_file())

@@ -87,7 +87,7 @@ class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
 
-        self.a = Encoder.of(byte_file, plain=True)
+        self.a = Encoder(byte_file, plain=True, remembered=0)  # words are remembered here, with their links
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         vocabulary = self.a.tokenizer.get_vocab()
         # A byte-level token has a character for each of its bytes.

@@ -276,8 +276,11 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     limits = partner_limits(sets, texts, shingle_words, percent)
     postings = kept(merged.join(limits, "doc_id").withColumn("component", F.col("doc_id")))
 
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+
     def links(pairs: DataFrame) -> DataFrame:
-        return kept(confirmed(matching(pairs, sets), texts, shingle_words, percent))
+        # Many tasks compare texts, and few links are left of each: they go to a file for each core.
+        return kept(confirmed(matching(pairs, sets), texts, shingle_words, percent).repartition(cores))
 
     # The set that collides most is closest to the others: copies with edits of their own are more
     # like the text they come from than like each other.

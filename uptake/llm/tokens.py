@@ -2,7 +2,9 @@
 
 A byte-level tokenizer never merges across the start of a run of white space, nor from a letter or
 digit to the marks after it, so a text can be cut there and its pieces encoded apart. Pieces repeat,
-so their ids are remembered. Texts are cut and put together as whole Arrow columns.
+so their ids are remembered. Texts are cut and put together as whole Arrow columns, and the remembered
+pieces are columns too: as Python objects they would take five times the memory, which a worker holds
+for as long as it lives.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Pieces remembered by a worker; beyond it, only short ones, which recur most, are kept.
-REMEMBERED = 1_200_000
-SHORT_PIECE = 10
-#: Bytes of text that are cut into pieces at a time.
+#: Bytes of pieces and ids that a worker remembers; beyond it, only those of its last texts are kept.
+REMEMBERED = 40_000_000
+#: Bytes of text that are cut into pieces at a time, and new pieces given to the tokenizer at a time.
 AT_A_TIME = 4_000_000
+PIECES_AT_A_TIME = 10_000
 
 WHITE = b" \t\n\x0b\x0c\r"
 #: White space of other kinds makes one run with the plain one after it, which must not be cut.
@@ -42,10 +44,11 @@ class Encoder:
     """Encodes texts with a byte-level tokenizer file of the tokenizers library.
 
     No special tokens are added. Their strings inside a text become their ids, as the library has it,
-    or are ordinary text with ``plain``.
+    or are ordinary text with ``plain``. Pieces and their ids are kept up
+    to ``remembered`` bytes; beyond it, only those of the last texts.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task's cores belong to Spark
         from tokenizers import Tokenizer
 
@@ -54,7 +57,9 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         special = [] if plain else [re.escape(token.content) for token in added]
         self.uncut = "|".join([JOINED_WHITE, *special])
-        self.known: dict[str, bytes] = {}
+        self.remembered = remembered
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_binary())
 
     @classmethod
     def of(cls, path: str, plain: bool = False) -> "Encoder":
@@ -66,19 +71,24 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        """Ids of distinct pieces, each encoded on its own; those not known yet in one call."""
-        found = [*map(self.known.get, pieces)]
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        if missing:
-            new = [pieces[k] for k in missing]
-            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            of_piece = np.array(coded.word_ids, dtype=np.int64)
-            raw = np.array(coded.ids, dtype="<u4").tobytes()
-            at = (4 * np.searchsorted(of_piece, np.arange(len(new) + 1))).tolist()
-            for k, piece, begin, end in zip(missing, new, at, at[1:], strict=False):
-                found[k] = self.known[piece] = raw[begin:end]
-        return found
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Ids of pieces, each encoded on its own."""
+        coded = self.tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(coded.ids, dtype="<u4")
+        at = 4 * np.searchsorted(np.array(coded.word_ids, dtype=np.int64), np.arange(len(pieces) + 1))
+        return pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(at), pa.py_buffer(ids)])
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where distinct pieces are among the known ones; new ones are encoded and added."""
+        places = pc.fill_null(pc.index_in(pieces, self.known), -1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            places[missing] = len(self.known) + np.arange(len(missing))
+            new = pieces.take(pa.array(missing))
+            parts = [new[k : k + PIECES_AT_A_TIME] for k in range(0, len(new), PIECES_AT_A_TIME)]
+            self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_pieces, parts)])
+            self.known = pa.concat_arrays([self.known, new])
+        return places
 
     def encode(self, texts: pa.Array | Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for null or empty."""
@@ -89,6 +99,8 @@ class Encoder:
         while begin < len(column):
             end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + AT_A_TIME, side="right")) - 1)
             yield from self._encode_group(column[begin:end])
+            # Arrow would keep what the group took, and the worker stays while other work needs the memory.
+            pa.default_memory_pool().release_unused()
             begin = end
 
     def _encode_group(self, texts: pa.Array) -> list[bytes]:
@@ -103,23 +115,18 @@ class Encoder:
         cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
 
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(pieces.indices)
+        places = self._places(pieces.dictionary)
+        own_ids = self.known_ids.take(pa.array(places))
+        if self.known.nbytes + self.known_ids.nbytes > self.remembered:
+            self.known, self.known_ids = pieces.dictionary, own_ids
+        ids = own_ids.take(pieces.indices)
         raw = ids.buffers()[2].to_pybytes()
         at = _bounds(ids)[np.searchsorted(cuts, bounds)].tolist()
         coded = [raw[begin:end] for begin, end in zip(at, at[1:], strict=False)]
         for k in np.flatnonzero(pc.match_substring_regex(texts, self.uncut)).tolist():
             coded[k] = self._whole(texts[k].as_py())
-        self._trim()
         return coded
 
-    def _trim(self) -> None:
-        """Forget long pieces when there are too many."""
-        if len(self.known) > REMEMBERED:
-            self.known = {piece: ids for piece, ids in self.known.items() if len(piece) <= SHORT_PIECE}
-            if len(self.known) > REMEMBERED // 2:
-                self.known = {}
-
 
 def _bounds(column: pa.Array) -> np.ndarray:
     """Where each value of a large string or binary column begins in its data, and where the last ends."""
